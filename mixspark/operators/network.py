@@ -44,18 +44,25 @@ class Network:
 
 
 def silu(z: np.ndarray) -> np.ndarray:
-    with np.errstate(over="ignore"):
-        return z / (1.0 + np.exp(-z))
+    """z / (1 + e^-z), computed with one temporary."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        d = np.negative(z)
+        np.exp(d, out=d)
+        d += 1.0
+        np.divide(z, d, out=d)
+    return d
 
 
 def forward(net: Network, x_canonical: np.ndarray) -> np.ndarray:
-    """Plain prediction of rows given in canonical feature order."""
-    z = (x_canonical[:, net.column_order()] - net.mean) / net.std
-    last = len(net.layers) - 1
-    for i, (w, b) in enumerate(net.layers):
-        z = z @ w.T + b
-        if i < last:
-            z = silu(z)
+    """Plain prediction of rows given in canonical feature order (rows with NaN inputs give NaN)."""
+    with np.errstate(invalid="ignore"):
+        z = (x_canonical[:, net.column_order()] - net.mean) / net.std
+        last = len(net.layers) - 1
+        for i, (w, b) in enumerate(net.layers):
+            z = z @ w.T
+            z += b
+            if i < last:
+                z = silu(z)
     return z[:, 0]
 
 

@@ -324,28 +324,32 @@ def metrics_diff(spark: SparkSession, tables_dir: str, base: str | None = None,
 # ------------------------------------------------------------- region search
 
 
-def suggest(
-    requests: DataFrame, net: Network, key: str = "request_id", partitions: int | None = None
-) -> DataFrame:
+def suggest(requests: DataFrame, net: Network, key: str = "request_id") -> DataFrame:
     """Sample, score and keep the best candidates of each request.
 
     `requests` carries key, descriptors, n_samples, top_fraction, objective
-    and seed (already validated). Returns the kept rows ranked per key.
+    and seed (already validated). Candidates are generated inside the
+    partition of their request (hash-partitioned by key, sized to the total
+    number of candidates), scored by the order-averaged network and reduced
+    to each key's best k in the same Python pass. Returns the kept rows.
     """
     flat = requests.select(
         key, "n_samples", "seed", *design.flatten_descriptors(F.col("descriptors")),
         region_size(F.col("n_samples"), F.col("top_fraction")).alias("_k"),
         (F.col("objective") == F.lit("maximize")).alias("_max"),
     )
-    candidates = design.sample_simplex(flat, partitions=partitions)
-    scored = candidates.withColumn("score", fail_if_not_finite(score_one(net, True), "suggest_regions"))
-    return regions.keep_top(scored, key, "sample_id", "_k", "_max")
+    partitions = design.fan_out_partitions(flat, "n_samples")
+    candidates = design.sample_simplex(flat, partitions=partitions, key=key)
+    features = list(spec.FEATURES)
+
+    def scorer(pdf: pd.DataFrame) -> np.ndarray:
+        return predict(net, pdf[features].to_numpy(np.float64), True)
+
+    return regions.keep_top_scored(candidates, key, "sample_id", "_k", "_max", scorer, net.version)
 
 
 def describe_regions(kept: DataFrame, key: str) -> DataFrame:
-    best = regions.region_best(kept, key)
-    summary = regions.region_summary(kept, key)
-    return best.join(summary, key).select(
+    return regions.region_description(kept, key).select(
         key, "region_size",
         F.col("best_score").alias("best_prediction"), "threshold",
         "centroid_x1", "centroid_x2", "centroid_x3",
