@@ -32,12 +32,15 @@ def running_totals(
     groups = list(group_cols) or ["_g"]
     data = df if group_cols else df.withColumn("_g", F.lit(0))
     lead = order_cols[0]
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = data.groupBy(*groups).agg(F.percentile_approx(F.col(lead).cast("double"), probs, 10000).alias("_bounds"))
-    with_bounds = data.join(small_side(bounds), on=groups, how="inner")
-    bucketed = with_bounds.withColumn(
-        "_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(lead).cast("double")))
-    ).drop("_bounds")
+    if n_buckets <= 1:
+        bucketed = data.withColumn("_bucket", F.lit(0))
+    else:
+        probs = [i / n_buckets for i in range(1, n_buckets)]
+        bounds = data.groupBy(*groups).agg(F.percentile_approx(F.col(lead).cast("double"), probs, 10000).alias("_bounds"))
+        with_bounds = data.join(small_side(bounds), on=groups, how="inner")
+        bucketed = with_bounds.withColumn(
+            "_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(lead).cast("double")))
+        ).drop("_bounds")
 
     inner = Window.partitionBy(*groups, "_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = bucketed.select("*", *[F.sum(c).over(inner).alias(f"_local_{c}") for c in sum_cols])
