@@ -32,12 +32,18 @@ def assign_splits(trials: DataFrame, val_frac: float = 0.15, test_frac: float =
     """One row per study_id with its split.
 
     The studies are ranked by (xxhash64(seed, study_id), study_id) with an
-    exact two-level running count, so no single task sees all studies.
+    exact two-level running count, so no single task sees all studies. The
+    distinct studies (one row each, far fewer than trials) are checkpointed
+    once, so the count and the ranking do not rescan the trials.
     """
-    studies = trials.select("study_id").distinct()
-    n = studies.count()
-    n_val, n_test, _ = split_sizes(n, val_frac, test_frac)
-    keyed = studies.withColumn("_h", F.xxhash64(F.lit(seed).cast("long"), F.col("study_id"))).withColumn("_one", F.lit(1))
+    keyed = (
+        trials.select("study_id")
+        .distinct()
+        .withColumn("_h", F.xxhash64(F.lit(seed).cast("long"), F.col("study_id")))
+        .withColumn("_one", F.lit(1))
+        .checkpoint(eager=True)
+    )
+    n_val, n_test, _ = split_sizes(keyed.count(), val_frac, test_frac)
     ranked = running_totals(keyed, [], ["_h", "study_id"], ["_one"])
     rank = F.col("run__one") - 1
     split = F.when(rank < n_val, F.lit("val")).when(rank < n_val + n_test, F.lit("test")).otherwise(F.lit("train"))

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from mixspark import spec
 from mixspark.functions.columns import region_size
-from mixspark.operators import contracts, design, evaluation, regions
+from mixspark.operators import contracts, design, evaluation, monitoring, regions
 from mixspark.operators.network import (
     PERMUTED_COLUMNS,
     Network,
@@ -188,6 +188,13 @@ def degradation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumn("ratio", F.try_divide(F.col("rmse_current"), F.col("rmse_reference")))
 
 
+def batch_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every batch's drift and champion degradation against all lower batches, in one job."""
+    champion = _require(alias_version(spark, tables_dir, "champion"), "champion")
+    (net,) = networks(spark, tables_dir, [champion])
+    return monitoring.batch_monitor(clean(spark, tables_dir), net)
+
+
 def compare_models(spark: SparkSession, tables_dir: str, batch: int | None = None, margin: float = spec.PROMOTION_MARGIN) -> DataFrame:
     """Rescore champion and challenger on one holdout batch and decide on promotion."""
     aliases = versions_by_alias(table(spark, tables_dir, "models"))

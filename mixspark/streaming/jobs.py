@@ -10,14 +10,13 @@ late rows simply land in their own batch partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mixspark import spec
-from mixspark.operators import drift
 from mixspark.operators.ingest import CLEAN_COLUMNS, with_failures
-from mixspark.operators.network import Network, fail_if_not_finite, score_one
+from mixspark.operators.monitoring import MONITOR_SCHEMA, batch_monitor
+from mixspark.operators.network import Network
 from mixspark.plans.model_jobs import score_requests
 from mixspark.sources.tables import FORMULATION_REQUESTS_SCHEMA, TRIALS_SCHEMA
 from mixspark.streaming.sinks import append_new
@@ -87,52 +86,6 @@ def stream_ingest_trials(
 
 # -------------------------------------------------------------- monitoring
 
-MONITOR_SCHEMA = (
-    "batch_id bigint, status string, n_reference bigint, n_current bigint, drift_share double, "
-    "dataset_drift boolean, rmse_reference double, rmse_current double, ratio double"
-)
-
-
-def batch_monitor(
-    clean: DataFrame, net: Network, psi_threshold: float = spec.PSI_THRESHOLD, share_threshold: float = spec.SHARE_THRESHOLD
-) -> DataFrame:
-    """Per batch: drift and the model's degradation against all lower batches, in one job.
-
-    Drift comes from the batch-keyed history counts; degradation from one
-    scoring pass whose squared errors are summed per batch and accumulated
-    over lower batches with a window on the small per-batch table.
-    """
-    counts = drift.batch_history_counts(clean, spec.DESCRIPTORS)
-    stats = drift.drift_statistics(counts, ["batch_id"])
-    per_column = drift.column_drift(stats["psi"], stats["ks"], ["batch_id"], psi_threshold)
-    share = per_column.groupBy("batch_id").agg(F.avg(F.col("drifted").cast("double")).alias("drift_share"))
-
-    sq = (F.col("prediction") - F.col("y")) * (F.col("prediction") - F.col("y"))
-    scored = clean.select("batch_id", "y", fail_if_not_finite(score_one(net, True), net.version).alias("prediction"))
-    per_batch = scored.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"), F.sum(sq).alias("sse"))
-    before = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    hist = per_batch.select(
-        "batch_id", "n", "sse",
-        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n_ref"), F.sum("sse").over(before).alias("sse_ref"),
-    )
-    joined = hist.join(share, "batch_id", "left")
-    applicable = F.col("n_ref") > 0
-    rmse_ref = F.sqrt(F.try_divide(F.col("sse_ref"), F.col("n_ref").cast("double")))
-    rmse_cur = F.sqrt(F.col("sse") / F.col("n"))
-    drift_share = F.coalesce(F.col("drift_share"), F.lit(0.0))
-    return joined.select(
-        "batch_id",
-        F.when(applicable, F.lit("ok")).otherwise(F.lit("not_applicable")).alias("status"),
-        F.col("n_ref").cast("long").alias("n_reference"),
-        F.col("n").cast("long").alias("n_current"),
-        F.when(applicable, drift_share).alias("drift_share"),
-        F.when(applicable, drift_share >= F.lit(share_threshold)).alias("dataset_drift"),
-        F.when(applicable, rmse_ref).alias("rmse_reference"),
-        F.when(applicable, rmse_cur).alias("rmse_current"),
-        F.when(applicable, F.try_divide(rmse_cur, rmse_ref)).alias("ratio"),
-    )
-
-
 def stream_batch_monitor(
     spark: SparkSession, source_dir: str, batch_log: DataFrame, net: Network, clean_path: str, quarantine_path: str,
     monitor_path: str, checkpoint: str, files_per_trigger: int = 1, available_now: bool = True,
