@@ -42,6 +42,21 @@ class Network:
         """Positions in the canonical feature order of this network's inputs."""
         return [spec.FEATURES.index(f) for f in self.features]
 
+    def single_precision(self) -> Network:
+        """The same network with float32 arrays: about twice the scoring rate per core.
+
+        Meant for searches that rank many candidates (region search), where a
+        relative error near 1e-7 is far below the search's own sampling error;
+        reported predictions and metrics use the double-precision network.
+        """
+        return Network(
+            version=self.version,
+            features=self.features,
+            mean=self.mean.astype(np.float32),
+            std=self.std.astype(np.float32),
+            layers=tuple((w.astype(np.float32), b.astype(np.float32)) for w, b in self.layers),
+        )
+
 
 def silu(z: np.ndarray) -> np.ndarray:
     """z / (1 + e^-z), computed with one temporary."""

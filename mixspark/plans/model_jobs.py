@@ -348,9 +348,10 @@ def suggest(requests: DataFrame, net: Network, key: str = "request_id") -> DataF
     partitions = design.fan_out_partitions(flat, "n_samples")
     candidates = design.sample_simplex(flat, partitions=partitions, key=key)
     features = list(spec.FEATURES)
+    fast = net.single_precision()
 
     def scorer(pdf: pd.DataFrame) -> np.ndarray:
-        return predict(net, pdf[features].to_numpy(np.float64), True)
+        return predict(fast, pdf[features].to_numpy(np.float32), True)
 
     return regions.keep_top_scored(candidates, key, "sample_id", "_k", "_max", scorer, net.version)
 
