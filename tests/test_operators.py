@@ -203,7 +203,7 @@ def test_running_totals_match_cumulative_sums(spark):
     rng = np.random.default_rng(0)
     pdf = pd.DataFrame({"g": rng.integers(0, 3, 500), "v": rng.normal(size=500).round(2), "w": rng.integers(1, 5, 500)})
     pdf = pdf.groupby(["g", "v"], as_index=False).w.sum()
-    for buckets in (1, 4, 64):
+    for buckets in (None, 1, 4, 64):
         out = running_totals(spark.createDataFrame(pdf), ["g"], ["v"], ["w"], n_buckets=buckets).toPandas()
         out = out.sort_values(["g", "v"])
         expected = pdf.sort_values(["g", "v"]).groupby("g").w.cumsum()
