@@ -20,6 +20,8 @@ from mixspark.functions.joins import small_side
 
 ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 20_000
+# Bucket bounds are broadcast only while groups x buckets stays under this many values.
+BROADCAST_BOUND_VALUES = 5_000_000
 
 
 def bucket_count(df: DataFrame, groups: list[str], rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
@@ -58,7 +60,7 @@ def running_totals(
     probs = [i / n_buckets for i in range(1, n_buckets)]
     accuracy = max(10_000, 10 * n_buckets)
     bounds = data.groupBy(*groups).agg(F.percentile_approx(F.col(lead).cast("double"), probs, accuracy).alias("_bounds"))
-    with_bounds = data.join(small_side(bounds), on=groups, how="inner")
+    with_bounds = data.join(small_side(bounds, max(1, BROADCAST_BOUND_VALUES // n_buckets)), on=groups, how="inner")
     bucketed = with_bounds.withColumn(
         "_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(lead).cast("double")))
     ).drop("_bounds")
