@@ -81,6 +81,9 @@ def ingest_trials(trials: DataFrame, batch_log: DataFrame, out_dir: str) -> dict
     (
         checked.where(F.size("failures") == 0)
         .select(*CLEAN_COLUMNS)
+        # Rows of a batch go to few tasks (split further when a batch is large), so each
+        # batch partition gets a few well-sized files rather than one file per task.
+        .hint("rebalance", "batch_id")
         .write.mode("overwrite")
         .partitionBy("batch_id")
         .parquet(paths["clean"])

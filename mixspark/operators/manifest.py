@@ -84,5 +84,5 @@ def append_batch(existing: DataFrame, new_rows: DataFrame, batch_log: DataFrame,
     if clean_path is None:
         return fresh.select(*APPEND_COLUMNS)
     fresh = fresh.checkpoint(eager=True)
-    fresh.select(*existing.columns).write.mode("append").partitionBy("batch_id").parquet(clean_path)
+    fresh.select(*existing.columns).hint("rebalance", "batch_id").write.mode("append").partitionBy("batch_id").parquet(clean_path)
     return fresh.select(*APPEND_COLUMNS)

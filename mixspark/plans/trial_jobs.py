@@ -79,7 +79,7 @@ def write_processed(spark: SparkSession, tables_dir: str, out_dir: str, val_frac
     trials = clean(spark, tables_dir)
     processed = splits.with_splits(trials, splits.assign_splits(trials, val_frac, test_frac, seed))
     path = f"{out_dir}/processed"
-    processed.write.mode("overwrite").partitionBy("split").parquet(path)
+    processed.hint("rebalance", "split").write.mode("overwrite").partitionBy("split").parquet(path)
     return path
 
 

@@ -47,7 +47,7 @@ def append_new(rows: DataFrame, target: str, key: str, partition_col: str) -> in
     fresh = fresh.checkpoint(eager=True)
     n = fresh.count()
     if n:
-        fresh.write.mode("append").partitionBy(partition_col).parquet(target)
+        fresh.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(target)
     elif not _exists(spark, target):
         fresh.limit(0).write.mode("append").partitionBy(partition_col).parquet(target)
     return n
