@@ -42,3 +42,35 @@ def test_degradation_history_and_monitor_match_brute_force(spark, small_dir):
 def test_monitor_refuses_an_empty_side(spark, small_dir):
     with pytest.raises(Exception):
         model_jobs.monitor_degradation(spark, small_dir, batch=0).collect()
+
+
+@pytest.mark.parametrize("which", ["default", "oldest"])
+def test_compare_models_matches_brute_force(spark, small_dir, which):
+    pdf = clean(spark, small_dir).select("batch_id", "y", *spec.FEATURES).toPandas()
+    batch = None if which == "default" else int(pdf["batch_id"].min())
+    (row,) = model_jobs.compare_models(spark, small_dir, batch=batch).collect()
+    aliases = {r["alias"]: r["model_version"] for r in model_jobs.table(spark, small_dir, "models").collect() if r["alias"]}
+    nets = {n.version: n for n in model_jobs.networks(spark, small_dir)}
+    h = int(pdf["batch_id"].max()) if batch is None else batch
+    part = pdf[pdf["batch_id"] == h]
+    x, y = part[list(spec.FEATURES)].to_numpy(np.float64), part["y"].to_numpy()
+
+    def rmse(version):
+        return float(np.sqrt(np.mean((forward_symmetric(nets[version], x) - y) ** 2)))
+
+    chal = rmse(aliases["challenger"])
+    champ = rmse(aliases["champion"]) if "champion" in aliases else None
+    assert row["challenger_version"] == aliases["challenger"]
+    assert row["champion_version"] == aliases.get("champion")
+    assert row["n"] == len(part)
+    assert row["challenger_rmse"] == pytest.approx(chal, rel=1e-9)
+    if champ is None:
+        assert row["champion_rmse"] is None and row["promote"]
+    else:
+        assert row["champion_rmse"] == pytest.approx(champ, rel=1e-9)
+        assert row["promote"] == (chal <= champ - spec.PROMOTION_MARGIN)
+
+
+def test_compare_models_refuses_an_empty_holdout(spark, small_dir):
+    with pytest.raises(ValueError):
+        model_jobs.compare_models(spark, small_dir, batch=-1)
