@@ -36,7 +36,7 @@ clean AS (
 )"""
 
 
-def _checks_union() -> str:
+def _rule_checks_union() -> str:
     parts = [f"SELECT '{c}' AS column_name, 'not_null' AS chk, {c} IS NULL AS failed FROM trials" for c in _NOT_NULL]
     parts.append("SELECT 'batch_id', 'range', batch_id < 0 FROM trials")
     parts += [f"SELECT '{c}', 'range', NOT ({c} BETWEEN 0 AND 1) FROM trials" for c in spec.FRACTIONS]
@@ -47,7 +47,7 @@ def _checks_union() -> str:
 
 
 CHECK_COLUMNS = f"""
-WITH cells AS ({_checks_union()})
+WITH cells AS ({_rule_checks_union()})
 SELECT column_name, chk AS "check", count(*)::BIGINT AS n_failed FROM cells WHERE failed GROUP BY ALL
 """
 
