@@ -1,4 +1,4 @@
-"""Degradation monitors against scoring and summing on the driver."""
+"""Degradation monitors, model comparison and the behavioural audit against scoring on the driver."""
 
 from __future__ import annotations
 
@@ -74,3 +74,32 @@ def test_compare_models_matches_brute_force(spark, small_dir, which):
 def test_compare_models_refuses_an_empty_holdout(spark, small_dir):
     with pytest.raises(ValueError):
         model_jobs.compare_models(spark, small_dir, batch=-1)
+
+
+def test_audit_model_matches_brute_force(spark, small_dir):
+    from mixspark.operators.network import PERMUTED_COLUMNS
+
+    pdf = clean(spark, small_dir).select(*spec.FEATURES).toPandas()
+    x = pdf[list(spec.FEATURES)].to_numpy(np.float64)
+    got = {r["model_version"]: r for r in model_jobs.audit_model(spark, small_dir).collect()}
+    nets = model_jobs.networks(spark, small_dir)
+    assert set(got) == {n.version for n in nets}
+    for net in nets:
+        base = forward_symmetric(net, x)
+        gap = max(float(np.max(np.abs(forward_symmetric(net, x[:, cols]) - base))) for cols in PERMUTED_COLUMNS)
+        nudged = x.copy()
+        nudged[:, 0] += 1e-6
+        nudged[:, 1] -= 1e-6
+        nudge = float(np.max(np.abs(forward_symmetric(net, nudged) - base)))
+        out = int(np.sum(~np.isfinite(base) | (base <= -20) | (base >= 30)))
+        hi, lo = x.copy(), x.copy()
+        for a in (hi, lo):
+            a[:, 0:3] = (1.0, 0.0, 0.0)
+        hi[:, 3], lo[:, 3] = 1.0, 0.0
+        gain = float(np.mean(forward_symmetric(net, hi) - forward_symmetric(net, lo)))
+        row = got[net.version]
+        assert row["perm_gap"] == pytest.approx(gap, abs=1e-9)
+        assert row["nudge_max"] == pytest.approx(nudge, rel=1e-6, abs=1e-12)
+        assert row["out_of_range"] == out
+        assert row["direction_gain"] == pytest.approx(gain, rel=1e-9)
+        assert row["passed"] == (row["perm_gap"] <= 1e-5 and nudge < 1e-2 and out == 0 and gain > 0.5)
