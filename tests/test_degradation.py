@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 
 from mixspark import spec
-from mixspark.operators.network import forward_symmetric
+from mixspark.operators.network import PERMUTED_COLUMNS, forward_symmetric
 from mixspark.plans import model_jobs
 from mixspark.plans.common import clean
+from tests.conftest import data_root
 
 
 def brute_history(spark, folder) -> dict:
@@ -77,8 +80,6 @@ def test_compare_models_refuses_an_empty_holdout(spark, small_dir):
 
 
 def test_audit_model_matches_brute_force(spark, small_dir):
-    from mixspark.operators.network import PERMUTED_COLUMNS
-
     pdf = clean(spark, small_dir).select(*spec.FEATURES).toPandas()
     x = pdf[list(spec.FEATURES)].to_numpy(np.float64)
     got = {r["model_version"]: r for r in model_jobs.audit_model(spark, small_dir).collect()}
@@ -103,3 +104,30 @@ def test_audit_model_matches_brute_force(spark, small_dir):
         assert row["out_of_range"] == out
         assert row["direction_gain"] == pytest.approx(gain, rel=1e-9)
         assert row["passed"] == (row["perm_gap"] <= 1e-5 and nudge < 1e-2 and out == 0 and gain > 0.5)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_regression_scores_match_brute_force(spark, folder):
+    root = os.path.join(data_root(), folder)
+    pdf = clean(spark, root).select("batch_id", "y", *spec.FEATURES).toPandas()
+    x = pdf[list(spec.FEATURES)].to_numpy(np.float64)
+    got = {(r["model_version"], r["batch_id"]): r for r in model_jobs.regression_scores(spark, root).collect()}
+    expected = {}
+    for net in model_jobs.networks(spark, root):
+        pred = forward_symmetric(net, x)
+        for b in sorted(pdf["batch_id"].unique()):
+            sel = pdf["batch_id"].to_numpy() == b
+            y, r = pdf["y"].to_numpy()[sel], pred[sel] - pdf["y"].to_numpy()[sel]
+            ss_tot = float(np.sum((y - y.mean()) ** 2))
+            r2 = None if ss_tot == 0 else 1.0 - float(np.sum(r * r)) / ss_tot
+            expected[(net.version, int(b))] = (int(sel.sum()), float(np.sqrt(np.mean(r * r))), float(np.mean(np.abs(r))), r2)
+    assert set(got) == set(expected)
+    for k, (n, rmse, mae, r2) in expected.items():
+        row = got[k]
+        assert row["n"] == n
+        assert row["rmse"] == pytest.approx(rmse, rel=1e-9)
+        assert row["mae"] == pytest.approx(mae, rel=1e-9)
+        if r2 is None:
+            assert row["r2"] is None
+        else:
+            assert row["r2"] == pytest.approx(r2, rel=1e-9, abs=1e-12)
