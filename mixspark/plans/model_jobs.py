@@ -152,14 +152,14 @@ def monitor_degradation(spark: SparkSession, tables_dir: str, model_version: str
         "side", F.when(F.col("batch_id") == F.lit(b), F.lit("current")).otherwise(F.lit("reference"))
     )
     scored = _score_with(sided, net, ["side", "y"])
-    out = evaluation.degradation(scored.withColumn("_k", F.lit(1)), ["_k"]).cache()
-    row = out.first()
+    # One aggregate row, computed once: checked for empty sides and returned as it is.
+    row = evaluation.degradation(scored.withColumn("_k", F.lit(1)), ["_k"]).first()
     if row is None or not row["n_reference"] or not row["n_current"]:
-        out.unpersist()
         raise ValueError(f"batch {b}: a side is empty")
-    return out.select(
-        F.lit(version).alias("model_version"), F.lit(b).cast("long").alias("batch_id"),
-        "n_reference", "n_current", "rmse_reference", "rmse_current", "ratio",
+    return spark.createDataFrame(
+        [(version, int(b), row["n_reference"], row["n_current"], row["rmse_reference"], row["rmse_current"], row["ratio"])],
+        "model_version string, batch_id bigint, n_reference bigint, n_current bigint, "
+        "rmse_reference double, rmse_current double, ratio double",
     )
 
 
@@ -215,15 +215,16 @@ def compare_models(spark: SparkSession, tables_dir: str, batch: int | None = Non
 
     aggs = [F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(sq("p_chal"))).alias("challenger_rmse")]
     aggs.append(F.sqrt(F.avg(sq("p_champ"))).alias("champion_rmse") if champion is not None else F.lit(None).cast("double").alias("champion_rmse"))
-    out = scored.agg(*aggs).cache()
-    if out.first()["n"] == 0:
-        out.unpersist()
+    # One aggregate row, computed once: checked for an empty holdout and returned as it is.
+    row = scored.agg(*aggs).first()
+    if row["n"] == 0:
         raise ValueError(f"holdout batch {h} is empty")
-    promote = F.col("champion_rmse").isNull() | (F.col("challenger_rmse") <= F.col("champion_rmse") - F.lit(margin))
-    return out.select(
-        F.lit(champion).cast("string").alias("champion_version"), F.lit(challenger).alias("challenger_version"),
-        "n", "champion_rmse", "challenger_rmse", promote.alias("promote"),
+    out = spark.createDataFrame(
+        [(champion, challenger, row["n"], row["champion_rmse"], row["challenger_rmse"])],
+        "champion_version string, challenger_version string, n bigint, champion_rmse double, challenger_rmse double",
     )
+    promote = F.col("champion_rmse").isNull() | (F.col("challenger_rmse") <= F.col("champion_rmse") - F.lit(margin))
+    return out.withColumn("promote", promote)
 
 
 # -------------------------------------------------------------------- audit
