@@ -40,7 +40,7 @@ END = b" "  # stands for the end of a text; no word is a space
 
 
 def word_hash(word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word) >> 1
+    return xxhash.xxh3_64_intdigest(word) >> 2  # leaves a bit that tells hashes from ranks
 
 
 def tokens_of(text: str | None) -> list[bytes]:
