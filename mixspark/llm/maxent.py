@@ -101,9 +101,8 @@ def features(v: np.ndarray, end: int) -> tuple[list[np.ndarray], list[np.ndarray
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
-    scores -= scores.max(1, keepdims=True)
-    np.exp(scores, out=scores)
-    scores /= scores.sum(1, keepdims=True)
+    np.exp(np.minimum(scores, 60, out=scores), out=scores)  # scores are logarithms of shares, moved by small weights
+    scores /= (scores @ np.ones(scores.shape[1], np.float32))[:, None]
     return scores
 
 
@@ -118,13 +117,19 @@ def predict(w: Weights, v: np.ndarray, end: int):
     return p_class, group, near, p_word, at, rows
 
 
+def _columns(rows: np.ndarray) -> np.ndarray:
+    """The transpose as a copy, made in pieces that fit the cache."""
+    out = np.empty(rows.shape[::-1])
+    for i in range(0, len(rows), 256):
+        out[:, i : i + 256] = rows[i : i + 256].T
+    return out
+
+
 def _step(weights: np.ndarray, square: np.ndarray, rows: np.ndarray, gradient: np.ndarray) -> None:
-    """One AdaGrad update of the rows that occur."""
-    order = np.argsort(rows, kind="stable")
-    found, first = np.unique(rows[order], return_index=True)
-    total = np.add.reduceat(gradient[order], first)
-    square[found] += total * total
-    weights[found] -= RATE * total / np.sqrt(square[found] + 1)
+    """One AdaGrad update, for a gradient with a row per outcome; contexts that do not occur stay as they are."""
+    total = np.stack([np.bincount(rows, g, len(weights)) for g in gradient], axis=1).astype(np.float32)
+    square += total * total
+    weights -= RATE * total / np.sqrt(square + 1)
 
 
 def _train(model: LanguageModel, end: int):
@@ -135,11 +140,11 @@ def _train(model: LanguageModel, end: int):
             p_class, group, near, p_word, at, rows = predict(w, v, end)
             p_class[np.arange(len(v)), group] -= 1
             p_word[np.arange(len(at)), v[at] % PER_CLASS] -= 1
+            class_pull, word_pull = _columns(p_class), _columns(p_word)
             for x, s, r in zip(w.classes, squares[:3], near):
-                _step(x, s, r, p_class)
-            if len(at):
-                for x, s, r in zip(w.words, squares[3:], rows):
-                    _step(x, s, r, p_word)
+                _step(x, s, r, class_pull)
+            for x, s, r in zip(w.words, squares[3:], rows):
+                _step(x, s, r, word_pull)
             seen += len(v)
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array([float(seen)]), pa.array([w.flat().tobytes()])], ["n", "weights"])
