@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mixspark import spec
 from mixspark.functions.joins import small_side
 from mixspark.operators.contracts import check_batch_keys, field_failures
+from mixspark.sources.tables import TRIALS_SCHEMA
 
 CLEAN_COLUMNS = [
     "trial_id", "study_id", "run_id", "batch_id", "protocol", "family", "lab_site",
@@ -21,6 +23,9 @@ CLEAN_COLUMNS = [
 ]
 
 
+CLEAN_SCHEMA = T.StructType([TRIALS_SCHEMA[name] for name in CLEAN_COLUMNS])
+
+
 def batch_protocols(batch_log: DataFrame) -> DataFrame:
     """batch_id -> protocol named by the calendar (null when it names none)."""
     return batch_log.select("batch_id", F.col("protocol").alias("batch_protocol")).dropDuplicates(["batch_id"])
@@ -96,5 +101,8 @@ def ingest_trials(trials: DataFrame, batch_log: DataFrame, out_dir: str) -> dict
 
 
 def read_clean(spark, clean_path: str) -> DataFrame:
-    """Read a written clean table back with the stored column order."""
-    return spark.read.parquet(clean_path).select(*CLEAN_COLUMNS)
+    """Read a written clean table back with its declared types and column order.
+
+    Without them the partition column, batch_id, would come back as an int.
+    """
+    return spark.read.schema(CLEAN_SCHEMA).parquet(clean_path).select(*CLEAN_COLUMNS)

@@ -211,11 +211,12 @@ def predict_long(df: DataFrame, nets: list[Network], keys: list[str], symmetric:
     """One row per (input row, network): keys, model_version, prediction.
 
     All networks are scored in one pass over the input, then the per-network
-    array is exploded, so the rows cross the JVM/Python boundary once.
+    array is exploded, so the rows cross the JVM/Python boundary once. The outer
+    explode keeps Spark from inferring a filter that would score every row again.
     """
     versions = F.array(*[F.lit(n.version) for n in nets])
     scored = df.select(*keys, score_all(nets, symmetric).alias("_p"))
-    return scored.select(*keys, F.posexplode("_p").alias("_i", "prediction")).select(
+    return scored.select(*keys, F.posexplode_outer("_p").alias("_i", "prediction")).select(
         *keys, F.element_at(versions, F.col("_i") + 1).alias("model_version"), "prediction"
     )
 

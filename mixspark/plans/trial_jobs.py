@@ -14,7 +14,7 @@ from mixspark.operators import contracts, features, ingest, manifest, splits
 from mixspark.operators.network import load_networks, versions_by_alias
 from mixspark.plans.common import clean, table
 from mixspark.session import scratch_path
-from mixspark.sources.tables import TRIALS_SCHEMA, read_raw, table_path
+from mixspark.sources.tables import read_raw, table_path
 
 
 def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,8 +30,13 @@ def check_composition_sum(spark: SparkSession, tables_dir: str, tolerance: float
     return contracts.check_composition_sum(table(spark, tables_dir, "trials"), tolerance)
 
 
-def validate_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return contracts.validate_experiments(table(spark, tables_dir, "trials"))
+def validate_experiments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every failed check of every trial; both these rows and their number per check are written to `out_dir`."""
+    out_dir = out_dir or scratch_path(spark, "validation")
+    contracts.validate_experiments(table(spark, tables_dir, "trials")).write.mode("overwrite").parquet(f"{out_dir}/failures")
+    failures = spark.read.parquet(f"{out_dir}/failures")
+    contracts.failure_summary(failures).write.mode("overwrite").parquet(f"{out_dir}/summary")
+    return failures
 
 
 def check_batch_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +56,7 @@ def union_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_trials(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the clean, quarantine and multi-batch-study tables; return the clean table as written."""
     out_dir = out_dir or scratch_path(spark, "ingest")
-    raw = spark.read.schema(TRIALS_SCHEMA).parquet(table_path(tables_dir, "trials"))
+    raw = table(spark, tables_dir, "trials")
     problems = contracts.conform_schema(read_raw(spark, table_path(tables_dir, "trials"))).where(
         F.col("kind").isin("missing", "extra")
     )
@@ -70,17 +75,17 @@ def manifest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return manifest.manifest_reconciliation(table(spark, tables_dir, "batch_log"), clean(spark, tables_dir))
 
 
-def assign_splits(spark: SparkSession, tables_dir: str, val_frac: float = 0.15, test_frac: float = 0.15, seed: int = 17) -> DataFrame:
-    return splits.assign_splits(clean(spark, tables_dir), val_frac, test_frac, seed)
-
-
-def write_processed(spark: SparkSession, tables_dir: str, out_dir: str, val_frac: float = 0.15, test_frac: float = 0.15, seed: int = 17) -> str:
-    """Write clean trials with their study's split, partitioned by split."""
+def assign_splits(
+    spark: SparkSession, tables_dir: str, val_frac: float = 0.15, test_frac: float = 0.15, seed: int = 17, out_dir: str | None = None
+) -> DataFrame:
+    """The split of every study; also writes the clean trials with their split to `out_dir`/processed, partitioned by it."""
+    out_dir = out_dir or scratch_path(spark, "splits")
     trials = clean(spark, tables_dir)
-    processed = splits.with_splits(trials, splits.assign_splits(trials, val_frac, test_frac, seed))
-    path = f"{out_dir}/processed"
-    processed.hint("rebalance", "split").write.mode("overwrite").partitionBy("split").parquet(path)
-    return path
+    splits.assign_splits(trials, val_frac, test_frac, seed).write.mode("overwrite").parquet(f"{out_dir}/studies")
+    assigned = spark.read.parquet(f"{out_dir}/studies")
+    processed = splits.with_splits(trials, assigned)
+    processed.hint("rebalance", "split").write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/processed")
+    return assigned
 
 
 def reference_current(spark: SparkSession, tables_dir: str, batch: int | None = None) -> DataFrame:

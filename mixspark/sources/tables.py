@@ -128,8 +128,15 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one table of a folder with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """Read one table of a folder with its declared schema; a column that its files lack is an error.
+
+    Spark itself would fill such a column with nulls.
+    """
+    path = table_path(tables_dir, name)
+    missing = set(SCHEMAS[name].names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:

@@ -10,8 +10,6 @@ the table grows.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +20,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path) and fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS")))
+    # Marker files say nothing: a crash may come before one is written, and a cluster may not write them.
+    return fs.exists(hadoop_path) and any(f.getPath().getName()[0] not in "._" for f in fs.listStatus(hadoop_path))
 
 
 def append_new(rows: DataFrame, target: str, key: str, partition_col: str) -> int:
@@ -36,12 +35,12 @@ def append_new(rows: DataFrame, target: str, key: str, partition_col: str) -> in
     fresh = rows.dropDuplicates([key])
     if _exists(spark, target):
         parts = [r[0] for r in fresh.select(partition_col).distinct().limit(MAX_PARTITIONS_PER_BATCH + 1).collect()]
-        if len(parts) > MAX_PARTITIONS_PER_BATCH:
-            raise ValueError("micro-batch touches too many partitions")
         non_null = [p for p in parts if p is not None]
         touched = F.col(partition_col).isin(non_null) if non_null else F.lit(False)
         if len(non_null) < len(parts):
             touched = touched | F.col(partition_col).isNull()
+        if len(parts) > MAX_PARTITIONS_PER_BATCH:
+            touched = F.lit(True)  # so many that naming them saves nothing: read them all
         existing = spark.read.schema(fresh.schema).parquet(target).where(touched).select(key)
         fresh = fresh.join(existing, on=key, how="left_anti")
     fresh = fresh.checkpoint(eager=True)
