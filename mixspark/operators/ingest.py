@@ -52,7 +52,8 @@ def union_batches(batches: list[DataFrame], batch_log: DataFrame) -> DataFrame:
 
 def with_failures(trials: DataFrame, batch_log: DataFrame) -> DataFrame:
     """Distinct trials with the protocol filled and a `failures` array column."""
-    distinct_rows = trials.dropDuplicates(["trial_id"])
+    # Copies of a trial share its batch; naming it lets a filter on batches reach the scan.
+    distinct_rows = trials.dropDuplicates(["trial_id", "batch_id"])
     filled = fill_protocol(distinct_rows, batch_log)
     return filled.withColumn("failures", field_failures(filled))
 

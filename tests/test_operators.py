@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mixspark import spec
+from mixspark.plans.common import table
 from mixspark.operators import contracts, design, drift, evaluation, features, regions, splits, surface
 from mixspark.operators.network import Network, forward, forward_symmetric, PERMUTED_COLUMNS
 from mixspark.operators.scan import running_totals
@@ -150,18 +151,24 @@ def test_region_best_threshold_is_last_kept(spark):
 # ------------------------------------------------------------------- hull
 
 
-def test_hull_square_with_inner_points():
-    px = np.array([0.0, 1.0, 1.0, 0.0, 0.5, 0.2, 0.7])
-    py = np.array([0.0, 0.0, 1.0, 1.0, 0.5, 0.3, 0.6])
-    idx = regions.hull_indices(px, py, np.arange(7))
-    assert [(px[i], py[i]) for i in idx] == [(0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 1.0)]
+def test_hull_turns_one_way_around_all_points():
+    """A convex polygon whose corners are among the points and that leaves none outside; grid points make ties and lines."""
+    rng = np.random.default_rng(11)
+    for n in (3, 8, 40, 200):
+        px, py = rng.integers(0, 7, n) / 7, rng.integers(0, 7, n) / 7
+        corners = np.array(regions.hull_indices(px, py, np.arange(n)))
+        x, y = px[corners], py[corners]
+        dx, dy = np.roll(x, -1) - x, np.roll(y, -1) - y
+        if len(corners) > 2:
+            assert (dx * np.roll(dy, -1) - dy * np.roll(dx, -1) > 0).all()
+            assert (dx[:, None] * (py - y[:, None]) - dy[:, None] * (px - x[:, None]) >= -1e-12).all()
 
 
-def test_hull_collinear_and_duplicates():
-    px = np.array([0.0, 0.25, 0.5, 0.75, 1.0])
-    assert [int(i) for i in regions.hull_indices(px, px.copy(), np.arange(5))] == [0, 4]
-    dup = regions.hull_indices(np.array([1.0, 0.0, 1.0]), np.array([1.0, 0.0, 1.0]), np.array([5, 6, 2]))
-    assert dup == [1, 2]
+@pytest.mark.parametrize("slope", [-2.0, 0.0, 0.5])
+def test_hull_of_a_line_is_its_two_ends(slope):
+    px = np.random.default_rng(3).permutation(np.arange(9)) / 8
+    ends = regions.hull_indices(px, slope * px, np.arange(9))
+    assert sorted(px[ends]) == [0.0, 1.0]
 
 
 def test_envelope_contains_every_kept_point(spark):
@@ -277,12 +284,18 @@ def test_edges_match_numpy_quantiles(spark):
     assert np.allclose(edges, expected, rtol=0, atol=1e-12)
 
 
-def test_new_categories(spark):
-    df = spark.createDataFrame(
-        [(0, "esters"), (0, "silicones"), (1, "esters"), (1, "alcanes")], "batch_id long, family string"
-    )
-    out = drift.new_categories(df, ["family"], drift.side_of(1)).collect()
-    assert [(r["column_name"], r["new_values"]) for r in out] == [("family", ["alcanes"])]
+def test_new_categories(spark, odd_dir):
+    """Against sets built row by row, for every batch and categorical column of a table with odd rows."""
+    trials = table(spark, odd_dir, "trials")
+    rows = trials.select("batch_id", *spec.CATEGORICAL_COLUMNS).collect()
+    for batch in (12, 30, 40):
+        found = drift.new_categories(trials.where(F.col("batch_id") <= batch), list(spec.CATEGORICAL_COLUMNS), drift.side_of(batch)).collect()
+        expected = {}
+        for c in spec.CATEGORICAL_COLUMNS:
+            side = lambda now: {r[c] for r in rows if r["batch_id"] is not None and r[c] is not None and (r["batch_id"] == batch if now else r["batch_id"] < batch)}
+            if new := side(True) - side(False):
+                expected[c] = sorted(new)
+        assert {r["column_name"]: sorted(r["new_values"]) for r in found if r["new_values"]} == expected
 
 
 # ---------------------------------------------------------------- evaluation
@@ -331,40 +344,48 @@ def test_field_rules_report_every_failure(spark):
     assert not any(t == 1 for t, _, _ in out)
 
 
-def test_formulation_rejections(spark):
-    rows = [
-        (1, [0.5, 0.3, 0.9], D),
-        (2, [1.2, -0.2, 0.0], D),
-        (3, [0.5, 0.5], D),
-        (4, None, [[0.1, 0.2], [0.3]]),
-        (5, [0.2, 0.3, 0.5], [[0.1, float("nan")], [0.0, 0.1], [0.3, 0.4]]),
-        (6, [0.2, 0.3, 0.5], D),
-    ]
-    df = spark.createDataFrame(rows, "request_id long, composition array<double>, descriptors array<array<double>>")
-    out = {(r["request_id"], r["reason"]) for r in contracts.validate_formulations(df).collect()}
-    assert out == {
-        (1, "composition_sum"), (2, "composition_value"), (3, "composition_size"),
-        (4, "composition_null"), (4, "descriptors_shape"), (5, "descriptors_value"),
-    }
-
-
-def test_region_request_rejections(spark):
-    rows = [
-        (1, "S", [[0.1, 0.2], [0.0, -0.1]], None, None, None, None),
-        (2, "S", [[0.1, 0.2], [0.0], [0.3, 0.4]], None, None, None, None),
-        (3, "S", D, None, None, "max", None),
-        (4, "S", D, 10, None, None, None),
-        (5, "S", D, None, 0.0, None, -1),
-        (6, "S", D, None, None, None, None),
+def test_formulation_limits_and_joint_faults(spark):
+    """The sum may be off by 1e-6 and no more; a request with several faults reports each."""
+    nan, inf = float("nan"), float("inf")
+    third = 1 / 3
+    cases = [
+        ([third, third, third + 9e-7], D, set()),
+        ([third, third, third - 9e-7], D, set()),
+        ([third, third, third + 2e-6], D, {"composition_sum"}),
+        ([third, third, third - 2e-6], D, {"composition_sum"}),
+        ([0.0, 0.0, 1.0], D, set()),
+        ([-1e-9, 0.0, 1.0 + 1e-9], D, {"composition_value"}),
+        ([nan, None, inf], None, {"composition_value", "descriptors_null"}),
+        ([-1.0], [], {"composition_size", "composition_value", "descriptors_shape"}),
+        ([0.1] * 4, [None, [nan, 0.0], [1.0, 1.0]], {"composition_size", "descriptors_shape", "descriptors_value"}),
+        (None, [[1.0, 2.0, 3.0]] * 3, {"composition_null", "descriptors_shape"}),
+        ([0.5, 0.5, 0.5], [[1.0, None]] * 3, {"composition_sum", "descriptors_value"}),
     ]
+    rows = [(i, c, d) for i, (c, d, _) in enumerate(cases)]
+    df = spark.createDataFrame(rows + rows, "request_id long, composition array<double>, descriptors array<array<double>>")
+    found = [(r["request_id"], r["reason"]) for r in contracts.validate_formulations(df).collect()]
+    assert sorted(found) == sorted((i, reason) for i, case in enumerate(cases) for reason in case[2])
+
+
+def test_region_request_limits_and_joint_faults(spark):
+    """Each option at its limits, inside and outside, alone and together."""
+    inside = {"n_samples": [100, 50_000], "top_fraction": [1e-9, 0.5], "objective": ["maximize", "minimize"], "seed": [0, 2**40]}
+    outside = {"n_samples": [99, 50_001], "top_fraction": [0.0, 0.5000001, float("nan")], "objective": ["Minimize", ""], "seed": [-1]}
+    options = list(inside)
+    cases = [({}, [])]
+    cases += [({o: v}, []) for o in options for v in inside[o]]
+    cases += [({o: v}, [o]) for o in options for v in outside[o]]
+    cases += [({o: outside[o][0] for o in options[:k]}, sorted(options[:k])) for k in (2, 3, 4)]
+    rows = [(i, "study", D, *[given.get(o) for o in options]) for i, (given, _) in enumerate(cases)]
+    rows.append((len(cases), "study", [[0.0, float("inf")]] * 3, 1, None, None, None))
+    cases.append(({}, ["descriptors", "n_samples"]))
     df = spark.createDataFrame(
         rows, "request_id long, study_id string, descriptors array<array<double>>, n_samples int, top_fraction double, objective string, seed long"
     )
-    out = {r["request_id"]: (r["valid"], r["reasons"], r["n_samples"]) for r in contracts.validate_region_requests(df).collect()}
-    assert out[1][1] == ["descriptors"] and out[2][1] == ["descriptors"]
-    assert out[3][1] == ["objective"] and out[4][1] == ["n_samples"]
-    assert out[5][1] == ["seed", "top_fraction"]
-    assert out[6] == (True, [], 4000)
+    found = {r["request_id"]: r for r in contracts.validate_region_requests(df).collect()}
+    for i, (_, reasons) in enumerate(cases):
+        assert (found[i]["valid"], found[i]["reasons"]) == (not reasons, reasons)
+    assert tuple(found[0][o] for o in options) == (4000, 0.05, "maximize", 0)
 
 
 # ------------------------------------------------------------------ network
