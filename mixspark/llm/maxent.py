@@ -106,14 +106,22 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return scores
 
 
+def _sum(tables: list[np.ndarray], rows: list[np.ndarray], bias: np.ndarray) -> np.ndarray:
+    scores = tables[0][rows[0]]
+    scores += bias
+    for table, row in zip(tables[1:], rows[1:]):
+        scores += table[row]
+    return scores
+
+
 def predict(w: Weights, v: np.ndarray, end: int):
     """Probabilities of all classes for each token; of all words of its class for each modelled one; and where they came from."""
     near, inner = features(v, end)
     group = np.where(v < MODELLED, v // PER_CLASS, CLASSES)
-    p_class = _softmax(w.class_bias + w.classes[0][near[0]] + w.classes[1][near[1]] + w.classes[2][near[2]])
+    p_class = _softmax(_sum(w.classes, near, w.class_bias))
     at = np.flatnonzero(group < CLASSES)
     rows = [c[at] * CLASSES + group[at] for c in inner]
-    p_word = _softmax(w.word_bias[group[at]] + w.words[0][rows[0]] + w.words[1][rows[1]])
+    p_word = _softmax(_sum(w.words, rows, w.word_bias[group[at]]))
     return p_class, group, near, p_word, at, rows
 
 

@@ -6,8 +6,9 @@ prior centred on the overall share. Every other word costs a little, so a
 passage scores high only where toxic words stand close together. One linear
 scan finds all maximal scoring passages of a text. The highest passage score of
 clean documents follows an extreme-value (Gumbel) law that shifts with the
-logarithm of the text's length; a text's score is its surprise under that law,
-turned into a probability on labelled documents kept apart for it.
+logarithm of the text's length. The surprise of all passages of a text under that
+law is added up, and labelled documents kept apart for it turn the sum into a
+probability.
 """
 
 from __future__ import annotations
@@ -43,8 +44,13 @@ class ToxicityModel:
     slope: float = 1.0
     offset: float = 0.0
 
-    def probability(self, best: np.ndarray, words: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.offset + self.slope * self.surprise(best, words), -500, 500)))
+    def evidence(self, passages: list[list[float]], words: np.ndarray) -> np.ndarray:
+        """For each text, the surprise of all its passages together, given their scores."""
+        each = self.surprise(np.array([x for p in passages for x in p]), np.repeat(words, [len(p) for p in passages]))
+        return np.bincount(np.repeat(np.arange(len(passages)), [len(p) for p in passages]), each, len(passages))
+
+    def probability(self, passages: list[list[float]], words: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.offset + self.slope * self.evidence(passages, words), -500, 500)))
 
     def surprise(self, best: np.ndarray, words: np.ndarray) -> np.ndarray:
         """-ln P(a clean text of this length has a passage scoring at least `best`)."""
@@ -114,7 +120,6 @@ def _learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     if not totals[0] or totals[0] == totals[1]:
         return {}  # nothing to tell apart
     share = totals[0] / totals[1]
-    n = F.col("n_toxic") + F.col("n_clean")
     toxic = F.col("n_toxic") + F.lit(PRIOR * share)
     clean = F.col("n_clean") + F.lit(PRIOR * (1 - share))
     log_odds = F.log(toxic / clean) - math.log(share / (1 - share))
@@ -122,11 +127,14 @@ def _learn_lexicon(labelled: DataFrame) -> dict[str, float]:
         labelled.select("text", "toxic").mapInPandas(_entry_counts, "entry string, n_toxic long, n_clean long")
         .groupBy("entry").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
         .where(F.col("n_toxic") >= MIN_TOXIC)
-        .select("entry", log_odds.alias("score"), (log_odds / F.sqrt(1 / toxic + 1 / clean)).alias("z"), n.alias("n"))
+        .select("entry", "n_toxic", log_odds.alias("score"), (log_odds / F.sqrt(1 / toxic + 1 / clean)).alias("z"))
         .where("z > 3 and score > 1")
         .orderBy(F.desc("z"), "entry").limit(MAX_ENTRIES)
-    )
-    return {r["entry"]: r["score"] for r in best.collect()}
+    ).collect()
+    # A beginning that owes most of its count to one word says nothing about other words.
+    counts = {r["entry"]: r["n_toxic"] for r in best}
+    owed = {e for word, n in counts.items() if word[-1] != "-" for e in entries_of(word)[1:] if 2 * n >= counts.get(e, math.inf)}
+    return {r["entry"]: r["score"] for r in best if r["entry"] not in owed}
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -145,18 +153,18 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     lexicon = _learn_lexicon(labelled.where("part > 0"))
     scored = labelled.where("part = 0").select("toxic", score_column(ToxicityModel(lexicon), labelled).alias("s"))
-    best = F.coalesce(F.array_max(F.transform("s.passages", lambda p: p["score"])), F.lit(0.0))
-    held = scored.select("toxic", "s.words", best.alias("best")).toPandas()
-    return _calibrated(lexicon, held["best"].to_numpy(float), held["words"].to_numpy(float), held["toxic"].to_numpy(float))
+    held = scored.select("toxic", "s.words", F.col("s.passages.score").alias("scores")).toPandas()
+    return _calibrated(lexicon, [list(x) for x in held["scores"]], held["words"].to_numpy(float), held["toxic"].to_numpy(float))
 
 
-def _calibrated(lexicon: dict[str, float], best: np.ndarray, words: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
+def _calibrated(lexicon: dict[str, float], passages: list[list[float]], words: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
     """Moments give the Gumbel law of clean texts, Newton steps the logistic calibration."""
+    best = np.array([max(p, default=0.0) for p in passages])
     clean = best[toxic == 0]
     scale = max(float(np.std(clean)) * math.sqrt(6) / math.pi, 0.25) if len(clean) else 1.0
     location = float(np.mean(clean - scale * np.log1p(words[toxic == 0]))) - 0.5772 * scale if len(clean) else 0.0
     model = ToxicityModel(lexicon, location, scale)
-    x = np.column_stack([np.ones(len(best)), model.surprise(best, words)])
+    x = np.column_stack([np.ones(len(best)), model.evidence(passages, words)])
     at = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ at, -30, 30)))
@@ -176,9 +184,9 @@ def score_column(model: ToxicityModel, docs: DataFrame):
         for batch in texts:
             found = [scan(text, scores) for text in batch]
             words = np.array([n for n, _ in found], dtype=float)
-            best = np.array([max((p[2] for p in ps), default=0.0) for _, ps in found])
+            chance = shared.value.probability([[p[2] for p in ps] for _, ps in found], words)
             passages = [[dict(zip(("start", "end", "score"), p)) for p in ps] for _, ps in found]
-            yield pd.DataFrame({"score": shared.value.probability(best, words), "words": words.astype("int32"), "passages": passages})
+            yield pd.DataFrame({"score": chance, "words": words.astype("int32"), "passages": passages})
 
     return toxicity(docs["text"])
 
