@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from mixspark.functions.joins import small_side
 
 ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 20_000
 # Bucket bounds are broadcast only while groups x buckets stays under this many values.
 BROADCAST_BOUND_VALUES = 5_000_000
 
@@ -27,7 +26,7 @@ BROADCAST_BOUND_VALUES = 5_000_000
 def bucket_count(df: DataFrame, groups: list[str], rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     """Buckets needed so the largest group's buckets hold about `rows_per_bucket` rows each."""
     largest = df.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
-    return max(1, min(MAX_BUCKETS, -(-int(largest) // rows_per_bucket)))
+    return max(1, -(-int(largest) // rows_per_bucket))
 
 
 def running_totals(

@@ -130,8 +130,9 @@ def score_requests(requests: DataFrame, nets: list[Network], aliases: dict[str,
 
 
 def score_formulations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    models = table(spark, tables_dir, "models")
-    scored = score_requests(table(spark, tables_dir, "formulation_requests"), networks(spark, tables_dir), versions_by_alias(models))
+    aliases = versions_by_alias(table(spark, tables_dir, "models"))
+    nets = networks(spark, tables_dir, sorted(set(aliases.values())))
+    scored = score_requests(table(spark, tables_dir, "formulation_requests"), nets, aliases)
     return scored.select("request_id", "status", "model_version", "prediction")
 
 
@@ -188,6 +189,20 @@ def degradation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumn("ratio", F.try_divide(F.col("rmse_current"), F.col("rmse_reference")))
 
 
+def score_shift_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The champion's RMSE per lab site and batch, to tell a site's fault from a change that meets all sites."""
+    (net,) = networks(spark, tables_dir, [_require(alias_version(spark, tables_dir, "champion"), "champion")])
+    return evaluation.score_shift_by_site(_score_with(clean(spark, tables_dir), net, ["lab_site", "batch_id", "protocol", "y"]))
+
+
+def revalidation_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every stored model and later batch: new families, new protocols, or one family predicted much worse."""
+    scored = predict_long(
+        clean(spark, tables_dir), networks(spark, tables_dir), ["batch_id", "family", "protocol", "y"], symmetric=True
+    )
+    return evaluation.revalidation_reasons(scored, table(spark, tables_dir, "models"))
+
+
 def batch_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every batch's drift and champion degradation against all lower batches, in one job."""
     champion = _require(alias_version(spark, tables_dir, "champion"), "champion")

@@ -131,3 +131,40 @@ def test_regression_scores_match_brute_force(spark, folder):
             assert row["r2"] is None
         else:
             assert row["r2"] == pytest.approx(r2, rel=1e-9, abs=1e-12)
+
+
+def squared_errors(spark, folder):
+    """Clean trials with a column of squared errors for each stored model."""
+    pdf = clean(spark, folder).select("batch_id", "lab_site", "family", "protocol", "y", *spec.FEATURES).toPandas()
+    for net in model_jobs.networks(spark, folder):
+        pdf[net.version] = (forward_symmetric(net, pdf[list(spec.FEATURES)].to_numpy(np.float64)) - pdf["y"]) ** 2
+    return pdf
+
+
+def test_score_shift_by_site_matches_brute_force(spark, small_dir):
+    pdf, champion = squared_errors(spark, small_dir), model_jobs.alias_version(spark, small_dir, "champion")
+    got = {(r["lab_site"], r["batch_id"]): r for r in model_jobs.score_shift_by_site(spark, small_dir).collect()}
+    groups = dict(list(pdf.groupby(["lab_site", "batch_id"])))
+    assert got.keys() == groups.keys()
+    for key, rows in groups.items():
+        rmse, whole = rows[champion].mean() ** 0.5, pdf.loc[pdf["batch_id"] == key[1], champion].mean() ** 0.5
+        assert got[key]["n"] == len(rows) and got[key]["protocols"] == sorted(set(rows["protocol"]))
+        assert [got[key][c] for c in ("rmse", "batch_rmse", "ratio")] == pytest.approx([rmse, whole, rmse / whole], rel=1e-9)
+
+
+def test_revalidation_reasons_match_brute_force(spark, small_dir):
+    pdf = squared_errors(spark, small_dir)
+    got = {(r["model_version"], r["batch_id"]): r for r in model_jobs.revalidation_reasons(spark, small_dir).collect()}
+    expected = set()
+    for model in model_jobs.table(spark, small_dir, "models").collect():
+        version, through = model["model_version"], model["trained_through_batch"]
+        known = pdf[pdf["batch_id"] <= through]
+        for batch, rows in pdf[pdf["batch_id"] > through].groupby("batch_id"):
+            expected.add((version, batch))
+            row = got[version, batch]
+            families, protocols = (sorted(set(rows[c]) - set(known[c])) for c in ("family", "protocol"))
+            rmse, worst = rows[version].mean() ** 0.5, rows.groupby("family")[version].mean().max() ** 0.5
+            assert (row["new_families"], row["new_protocols"]) == (families, protocols)
+            assert (row["rmse"], row["worst_family_rmse"]) == pytest.approx((rmse, worst), rel=1e-9)
+            assert row["reasons"] == [r for r, holds in (("family", families), ("gap", worst - rmse > 0.1), ("protocol", protocols)) if holds]
+    assert got.keys() == expected and any(r["reasons"] for r in got.values())
