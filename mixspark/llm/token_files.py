@@ -32,11 +32,12 @@ def count_tokens(spark: SparkSession, path: str, end_id: int, width: int = 2, bl
 
     def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, content in zip(batch.column("block").to_pylist(), batch.column("content")):
+            # A batch holds blocks of several files when Spark reads small files together.
+            for file, block, content in zip(batch.column("file").to_pylist(), batch.column("block").to_pylist(), batch.column("content")):
                 ids = np.frombuffer(content.as_buffer(), kind)
                 at = np.flatnonzero(ids == end_id) + block * block_tokens
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([batch.column("file")[0].as_py()]), pa.array([block]), pa.array([len(ids)]), pa.array([at])],
+                    [pa.array([file]), pa.array([block]), pa.array([len(ids)]), pa.array([at])],
                     ["file", "block", "length", "ends"],
                 )
 

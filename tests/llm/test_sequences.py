@@ -92,3 +92,16 @@ def test_token_counts_across_blocks(spark, block):
             docs.append((len(docs), start, len(data) - start, False))
         streamed.append(docs)
     assert joined == sorted(streamed, key=str)
+
+
+def test_token_counts_of_many_small_files(spark):
+    """Far more files than tasks, so that a task reads several of them."""
+    path = scratch_path(spark, "many-token-files")
+    streams = [[7] * i + [9] + [8] * (i % 3) + [9] for i in range(100)]  # invented ids, 9 ends a document
+    rows = [(i, bytearray(np.array(s[:-1], "<u2").tobytes())) for i, s in enumerate(streams)]
+    ids = spark.createDataFrame(rows, "stream int, ids binary").repartition(4)
+    ids.selectExpr("stream", "cast(ids as string)").write.partitionBy("stream").option("lineSep", "\t\0").text(path)
+    by_stream = defaultdict(list)
+    for r in token_files.count_tokens(spark, path, end_id=9).collect():
+        by_stream[int(r["file"].split("stream=")[1].split("/")[0])].append((r["number"], r["start"], r["n_tokens"], r["ended"]))
+    assert {i: sorted(docs) for i, docs in by_stream.items()} == {i: [(0, 0, i, True), (1, i + 1, i % 3, True)] for i in range(100)}
