@@ -1,41 +1,33 @@
 """Licence scans: whole texts and single lines looked up among known licences by canonical digest.
 
-Before hashing, a text loses its copyright lines, case, punctuation and white
-space, and takes one spelling of each word that licences write in several ways.
+Before hashing, a text loses its title, copyright lines, the names of its
+holders, case, punctuation and white space, and takes one spelling of each word
+that licences write in several ways.
 Two texts with the same wording then have the same digest.
 """
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixspark.functions.joins import small_side
 
-# Licence names and wordings. Short notices stand for the licence they name.
+# Licence names and full wordings. Short notices stand for the licence they name.
 KNOWN = {
-    "MIT": """
-        Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-        documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
-        rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
-        persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice
-        and this permission notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS
-        PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
-        MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT
-        HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
-        ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
-    "ISC": """
-        Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
-        provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED "AS
-        IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF
-        MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL
-        DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
-        NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
+    file.name.removesuffix(".txt"): file.read_text("utf-8")
+    for file in (resources.files("mixspark.llm") / "licence_texts").iterdir() if file.name.endswith(".txt")
 }
 NOTICES = {
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License.", "SPDX-License-Identifier: MIT"],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.", "Released under the Apache License, Version 2.0.",
+        'Licensed under the Apache License, Version 2.0 (the "License");',
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance',
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
         "SPDX-License-Identifier: Apache-2.0",
     ],
     "GPL-3.0": [
@@ -51,16 +43,27 @@ NOTICES = {
 SPELLINGS = {
     "licence": "license", "licenced": "licensed", "sub license": "sublicense", "non infringement": "noninfringement",
     "organisation": "organization", "favour": "favor", "copyright owner": "copyright holder", "acknowledgement": "acknowledgment",
+    "https ": "http ", "modify and or distribute": "modify and distribute", "notice including the next paragraph": "notice",
+    "59 temple place suite 330 boston ma 02111 1307": "51 franklin street fifth floor boston ma 02110 1301",
 }
+# What the canonical text of a licence may begin with, and where it names the holders.
+TITLE = (
+    r"^(?:(?:the )?(?:mit|isc|zlib|(?:\w+ clause |new |modified |simplified |revised )?bsd)(?: \d clause)?(?: new or revised| simplified)? license"
+    r"(?: mit| expat| x11| isc| zlib)? |apache license version 2 0 january 2004 (?:http www apache org licenses )?"
+    r"|gnu (?:lesser |library )?general public license version \d(?: \d)? (?:\d+ )?\w+ \d{4} |mozilla public license version \d \d )+(?=.)"
+)
+HOLDERS = r"\b(neither the names? of|software is provided by|in no event shall) .{1,200}? (nor the names of|as is|be liable)\b"
+APPENDIX = re.compile(r"(END OF TERMS AND CONDITIONS).*", re.DOTALL)  # how to apply a licence, which many copies leave out
 
 
 def canonical(text: Column) -> Column:
-    """The wording of a licence text; a line that begins with a copyright mark is left out."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n©]*(copyright|©|\(c\))[^\n]*(\d{4}|©|\(c\))[^\n]*$", " ")
+    """The wording of a licence text, without its title, holders and lines that begin with a copyright mark."""
+    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n©]*(copyright|©|\(c\))[^\n]*(\d{4}|©|\(c\)|yyyy)[^\n]*$", " ")
+    text = F.regexp_replace(text, r"(?m)^[^\p{L}\n]*all rights reserved[^\p{L}\n]*$", " ")
     text = F.btrim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
     for other, usual in SPELLINGS.items():
         text = F.replace(text, F.lit(other), F.lit(usual))
-    return text
+    return F.regexp_replace(F.regexp_replace(text, TITLE, ""), HOLDERS, "$1 $2")
 
 
 def known_licences(texts: DataFrame) -> DataFrame:
@@ -70,7 +73,8 @@ def known_licences(texts: DataFrame) -> DataFrame:
 
 
 def built_in(df: DataFrame) -> DataFrame:
-    rows = [*KNOWN.items(), *((name, notice) for name, notices in NOTICES.items() for notice in notices)]
+    whole = {(name, form) for name, text in KNOWN.items() for form in (text, APPENDIX.sub(r"\1", text), APPENDIX.sub("", text))}
+    rows = [*whole, *((name, notice) for name, notices in NOTICES.items() for notice in notices)]
     return df.sparkSession.createDataFrame(rows, "licence string, text string")
 
 

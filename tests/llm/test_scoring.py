@@ -136,6 +136,30 @@ def test_licences_by_wording(spark):
     ]
 
 
+def test_complete_licence_files(spark):
+    """Files as projects ship them, with title and copyright line; the holders are made up for the test."""
+    known, holder = licences.KNOWN, "Copyright (c) 2021 Someone Else\n"
+    bsd = known["BSD-3-Clause"].replace("the copyright holder nor", "Example University nor").replace("THE COPYRIGHT HOLDERS AND", "THE TRUSTEES AND")
+    apache = known["Apache-2.0"]
+    files = {
+        "MIT License\n\n" + holder + "\n" + known["MIT"]: "MIT",
+        "The MIT License (MIT)\n\n" + holder + "\n" + known["MIT"]: "MIT",
+        "# ISC License\n\n" + holder + "\n" + known["ISC"]: "ISC",
+        bsd: "BSD-3-Clause",
+        'BSD 2-Clause "Simplified" License\n\n' + known["BSD-2-Clause"]: "BSD-2-Clause",
+        apache: "Apache-2.0",
+        apache[: apache.index("APPENDIX")]: "Apache-2.0",
+        apache.replace("[yyyy] [name of copyright owner]", "2021 Someone Else"): "Apache-2.0",
+        **{known[name]: name for name in ("GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0")},
+        known["GPL-3.0"] + "\nand a text of its own": None,
+        "MIT License": None,
+    }
+    rows = licences.scan_licences(spark.createDataFrame([(i, t, "en") for i, t in enumerate(files)], DOCS)).orderBy("doc_id").collect()
+    assert [r["licence"] for r in rows] == list(files.values())
+    header = '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in compliance with the License.'
+    assert licences.scan_licences(spark.createDataFrame([(1, header, "en")], DOCS)).first()["line_licences"] == ["Apache-2.0"]
+
+
 @pytest.mark.parametrize("job", ["source_mix", "document_toxicity", "near_duplicates", "exact_duplicates", "quality_verdicts", "document_licences"])
 def test_every_document_of_a_table_with_odd_rows_has_a_result(spark, odd_dir, job):
     assert getattr(jobs, job)(spark, odd_dir).count() == spark.read.parquet(os.path.join(odd_dir, "documents.parquet")).count()
