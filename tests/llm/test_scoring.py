@@ -121,7 +121,20 @@ def test_url_rules_and_templates(spark):
     for i, expected in enumerate(urls.values()):
         assert tuple(found[i][c] for c in ("host", "path", "rule", "verdict")) == expected
     assert {r["template"] for r in found.values() if r["host"] == "c.net"} == {"/fr/*/", "/de/*/"}
-    assert {r["verdict"] for r in found.values() if r["host"] == "c.net" and r["rule"] is None} == {"block"}
+    assert {r["verdict"] for r in found.values() if r["host"] == "c.net" and r["rule"] is None} == {"allow"}
+
+
+def test_url_templates_are_judged_by_their_own_labels(spark):
+    urls = [f"http://d.net/{s}/{i}" for s in ("es", "fr") for i in range(4)] + ["http://d.net/it/1"]  # too few of each for templates of their own
+    urls += [f"http://e.net/{s}/{i}" for s in ("es", "en") for i in range(20)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = url_templates.judge_urls(pages, jobs.URL_RULES).collect()
+    verdicts = {(r["host"], r["path"].split("/")[1]): r["verdict"] for r in rows}
+    assert verdicts["d.net", "it"] == "block"
+    assert (verdicts["e.net", "es"], verdicts["e.net", "en"]) == ("block", "allow")
+    labelled = [("f.org", "/a/", 1)] * 9 + [("f.org", "/a/*/", None)] * 9 + [("f.org", "/b/*/", None)] * 9
+    shares = url_templates.template_purity(spark.createDataFrame(labelled, "host string, template string, label int")).collect()
+    assert {r["template"]: r["blocked_share"] >= url_templates.BLOCK_FROM for r in shares} == {"/a/": True, "/a/*/": True, "/b/*/": False}
 
 
 def test_licences_by_wording(spark):
