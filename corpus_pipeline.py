@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from mixspark.llm import exact_copies, mixing, near_copies, packing, toxicity
-from mixspark.llm.common import stored, table
+from mixspark.llm.common import in_written_order, stored, table
 from mixspark.llm.jobs import toxicity_model
 
 
@@ -37,8 +37,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of all documents as pieces of full training sequences."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Token ids of all documents as pieces of full training sequences, numbered in the order of the mix."""
+    return packing.pack(in_written_order(docs), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 STAGES = [

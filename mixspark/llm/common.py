@@ -26,6 +26,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_written_order(df: DataFrame) -> DataFrame:
+    """Rows of Parquet files that Spark wrote, in the order in which it wrote them; a plain read takes large files first."""
+    file = F.col("_metadata.file_name")
+    place = [F.regexp_extract(file, r"^part-(\d+)", 1).cast("long").alias("_part"), file.alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    return df.select("*", *place).repartitionByRange("_part", "_file", "_row").sortWithinPartitions("_part", "_file", "_row").select(*df.columns)
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """The fold 0..folds-1 of a document: crc32 of its id as text; null for a null id."""
     return F.crc32(doc_id.cast("string")) % folds

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from mixspark.llm import mixing, packing, token_files
 from mixspark.session import scratch_path
 
@@ -105,3 +106,12 @@ def test_token_counts_of_many_small_files(spark):
     for r in token_files.count_tokens(spark, path, end_id=9).collect():
         by_stream[int(r["file"].split("stream=")[1].split("/")[0])].append((r["number"], r["start"], r["n_tokens"], r["ended"]))
     assert {i: sorted(docs) for i, docs in by_stream.items()} == {i: [(0, 0, i, True), (1, i + 1, i % 3, True)] for i in range(100)}
+
+
+def test_sequences_follow_the_order_of_the_written_mix(spark):
+    """Later files are larger, and Spark reads large files first."""
+    path = scratch_path(spark, "ordered-documents")
+    rows = [(i, " ".join(str(j * j) for j in range(2_000 + 100 * i))) for i in range(40)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(20, "doc_id").sortWithinPartitions("doc_id").write.parquet(path)
+    pieces = corpus_pipeline.packed(spark, spark.read.parquet(path), path).where("start = 0").orderBy("sequence_id", "offset").collect()
+    assert [p["doc_id"] for p in pieces] == list(range(40))
