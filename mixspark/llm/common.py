@@ -52,3 +52,16 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     gone = dropped.select(F.col("doc_id").alias("_gone_id"), F.col("text_key").alias("_gone_key")).hint("shuffle_hash")
     match = docs["doc_id"].eqNullSafe(gone["_gone_id"]) & text_key(docs["text"]).eqNullSafe(gone["_gone_key"])
     return docs.join(gone, match, "left_anti")
+
+
+def kept_rows(docs: DataFrame, marked: DataFrame) -> DataFrame:
+    """Rows of `docs` that `marked` (doc_id, text_key, kept: one row per row of `docs`) keeps."""
+    keys = stored(marked.groupBy("doc_id", "text_key").agg(F.max("kept").alias("kept"), F.count("*").alias("n")), "copies")
+    left = without(docs, keys.where(~F.col("kept")))
+    repeated = keys.where("kept and n > 1")
+    if repeated.isEmpty():
+        return left
+    # Rows repeated with the same id and text: nothing tells them apart, so any one of them stays.
+    key = [F.col("doc_id").eqNullSafe(F.col("_id")), text_key(F.col("text")).eqNullSafe(F.col("_key"))]
+    again = repeated.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    return without(left, repeated).unionByName(left.join(again, key, "left_semi").dropDuplicates(["doc_id", "text"]))

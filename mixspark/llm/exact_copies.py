@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixspark.llm.common import SPACE, stored, text_key, without
+from mixspark.llm.common import SPACE, kept_rows, stored, text_key
 
 RUN_BITS = 5  # 2**5 runs merge into one per round
 
@@ -57,14 +57,4 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """`docs` with one row of each group of equal texts, all columns as they were."""
-    keys = stored(
-        mark_copies(docs).groupBy("doc_id", "text_key").agg(F.max("kept").alias("kept"), F.count("*").alias("n")), "copies"
-    )
-    left = without(docs, keys.where(~F.col("kept")))
-    repeated = keys.where("kept and n > 1")
-    if repeated.isEmpty():
-        return left
-    # Rows repeated with the same id and text: nothing tells them apart, so any one of them stays.
-    key = [F.col("doc_id").eqNullSafe(F.col("_id")), text_key(F.col("text")).eqNullSafe(F.col("_key"))]
-    again = repeated.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    return without(left, repeated).unionByName(left.join(again, key, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return kept_rows(docs, mark_copies(docs))

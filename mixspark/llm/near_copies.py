@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixspark.llm.common import stored, text_key, without
+from mixspark.llm.common import kept_rows, stored, text_key
 from mixspark.llm.components import connected_components
 
 SHINGLE = 5
@@ -207,5 +207,4 @@ def _links(docs: DataFrame, leads: DataFrame, groups: DataFrame, similarity: flo
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """`docs` with one row of each group of near copies, all columns as they were."""
-    marked = find_near_copies(docs).groupBy("doc_id", "text_key").agg(F.max("kept").alias("kept"))
-    return without(docs, marked.where(~F.col("kept")))
+    return kept_rows(docs, find_near_copies(docs))

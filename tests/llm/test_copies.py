@@ -78,6 +78,14 @@ def test_near_copies_equal_all_pairs(spark, monkeypatch, block):
     assert sum(r["kept"] for r in found) == len(set(root))
 
 
+def test_dropping_near_copies_keeps_one_row_of_each_group(spark):
+    """Also of rows that occur repeatedly with the same id and text."""
+    docs = spark.createDataFrame(invented_texts(), TYPES)
+    left = near_copies.drop_near_copies(docs).collect()
+    assert len(left) == near_copies.find_near_copies(docs).where("kept").count()
+    assert len({(r["doc_id"], r["text"]) for r in left}) == len(left)
+
+
 def test_prefix_is_as_long_as_the_recall_allows():
     depth = near_copies.prefix_depth(0.8, 24, 0.999)
     assert 1 - (1 - 0.8**depth) ** 24 >= 0.999 > 1 - (1 - 0.8 ** (depth + 1)) ** 24
