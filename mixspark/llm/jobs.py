@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixspark.llm import divergence, exact_copies, licences, maxent, mixing, near_copies, packing, toxicity, url_templates
+from mixspark.llm import (
+    credentials, divergence, exact_copies, lexical_search, licences, maxent, mixing, near_copies, packing, phrases, toxicity, url_templates,
+)
 from mixspark.llm.common import fold, table
 
 
@@ -78,3 +80,18 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Known licences that each document consists of or states in a line."""
     return licences.scan_licences(table(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language, the phrases of two to five words that belong together most."""
+    return phrases.collocations(table(spark, tables_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item, as candidates for contamination."""
+    return lexical_search.rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def document_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document, and which of them look live."""
+    return credentials.find_credentials(table(spark, tables_dir, "documents"))
