@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,7 +45,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
 
     def flush():
         for lang, texts in held.items():
-            data, at = b".".join(texts), 0
+            data, at = b".".join([*texts, b""]), 0
             while len(data) - at > 2 * CHUNK and (end := data.find(b".", at + CHUNK)) >= 0:
                 yield lang, data[at:end]
                 at = end
@@ -62,47 +63,55 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     yield from flush()
 
 
-def _distinct(words: list[bytes], ids: np.ndarray, at: np.ndarray, codes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """First position and number of each distinct phrase that starts at one of the positions `at`."""
+def _distinct(ids: np.ndarray, at: np.ndarray, codes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index in `at` of the first, and number, of each distinct phrase that starts at one of the positions `at`."""
     _, first, group, n = np.unique(codes, return_index=True, return_inverse=True, return_counts=True)
     if any((ids[at + k] != ids[at[first] + k][group]).any() for k in range(length)):  # two phrases with one code
-        rows = np.stack([ids[at + k] for k in range(length)], axis=1)
-        _, first, n = np.unique(rows, axis=0, return_index=True, return_counts=True)
-    return at[first], n
+        _, first, n = np.unique(np.stack([ids[at + k] for k in range(length)], axis=1), axis=0, return_index=True, return_counts=True)
+    return first, n
+
+
+def _cell(codes: np.ndarray) -> np.ndarray:
+    """The top 26 of the mixed bits."""
+    return ((codes ^ (codes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(38)).astype(np.int64)
 
 
 def count_phrases(lang: str, data: bytes, reached: np.ndarray | None, step: int, cycle: int, max_words: int) -> Iterator[tuple]:
     """(words, phrases, cells, starts, counts) of a chunk: of each length, the phrases that scan `step` has to count.
 
-    `reached[k - 1]` has, by cell, the scan from which phrases of k words count as frequent.
+    The chunk holds a word or a full stop. `reached[k - 1]` has, by cell, the scan from which phrases of k words count as frequent.
     """
-    words = data.replace(b".", b" . ").split()
-    number = {word: i for i, word in enumerate(dict.fromkeys(words))}
-    distinct, stop = list(number), number.get(b".", -1)
-    ids = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-    seed = zlib.crc32(lang.encode()) << 32
-    code = np.array([(zlib.crc32(word) | seed) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF for word in distinct], np.uint64)
-    cell = lambda codes: ((codes ^ (codes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(38)).astype(np.int64)
+    text = pa.array([data.replace(b".", b" . ").strip()], pa.string())
+    words = pc.ascii_split_whitespace(text).values.dictionary_encode()
+    ids, known = words.indices.to_numpy(), words.dictionary.cast(pa.binary())
+    each, seed = known.to_pylist(), zlib.crc32(lang.encode()) << 32
+    stop = each.index(b".") if b"." in each else -1
+    code = np.array([(zlib.crc32(word) | seed) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF for word in each], np.uint64)
     if step < cycle:
-        n = np.bincount(ids, minlength=len(distinct))
-        keep = np.array([i for i in range(len(distinct)) if i != stop], np.int64)
-        yield 0, [b""], [0], [0], [int(n[keep].sum())]
-        yield 1, [distinct[i] for i in keep], cell(code[keep]), np.zeros(len(keep), np.int32), n[keep]
-    if reached is None or not len(words):
+        n = np.bincount(ids, minlength=len(known))
+        keep = np.flatnonzero(np.arange(len(known)) != stop)
+        yield 0, pa.array([b""], pa.binary()), np.zeros(1, np.int64), np.zeros(1, np.int32), n[keep].sum(keepdims=True)
+        yield 1, known.take(pa.array(keep)), _cell(code[keep]), np.zeros(len(keep), np.int32), n[keep]
+    if reached is None:
         return
-    codes, last = code[ids], reached.shape[1] - 1
-    since = np.where(ids == stop, NEVER, reached[0][cell(codes) & last])
+    last = reached.shape[1] - 1
+    since = np.where(np.arange(len(known)) == stop, NEVER, reached[0][_cell(code) & last])[ids]
+    at = np.flatnonzero(since != NEVER)  # where frequent phrases start: words, then ever longer ones
+    since, codes = since[at], code[ids[at]]
     for length in range(2, max_words + 1):
-        start = np.maximum(since[:-1], since[1:])
-        if not (start <= step).any():
-            return
-        codes = codes[:-1] * np.uint64(0x100000001B3) + code[ids[length - 1 :]]
-        at = np.flatnonzero((start <= step) & (start.astype(np.int32) > step - cycle))
-        if len(at):
-            first, n = _distinct(words, ids, at, codes[at], length)
-            yield length, [b" ".join(words[i : i + length]) for i in first.tolist()], cell(codes[first]), start[first], n
+        next_to = np.flatnonzero(at[1:] == at[:-1] + 1)
+        at, start = at[next_to], np.maximum(since[next_to], since[next_to + 1])
+        codes = codes[next_to] * np.uint64(0x100000001B3) + code[ids[at + length - 1]]
+        now = np.flatnonzero(start.astype(np.int32) + cycle > step)
+        if len(now):
+            first, n = _distinct(ids, at[now], codes[now], length)
+            first = now[first]
+            parts = [known.take(pa.array(ids[at[first] + k])) for k in range(length)]
+            yield length, pc.binary_join_element_wise(*parts, b" "), _cell(codes[first]), start[first], n
         if length < max_words:
-            since = np.maximum(reached[length - 1][cell(codes) & last], start)
+            since = reached[length - 1][_cell(codes) & last]
+            frequent = np.flatnonzero(since != NEVER)
+            at, codes, since = at[frequent], codes[frequent], np.maximum(since, start)[frequent]
 
 
 def _scan(shard: DataFrame, reached, step: int, cycle: int, max_words: int) -> DataFrame:
@@ -110,8 +119,9 @@ def _scan(shard: DataFrame, reached, step: int, cycle: int, max_words: int) -> D
         table = reached.value if reached else None
         for lang, data in _chunks(batches):
             for length, phrases, cells, starts, n in count_phrases(lang, data, table, step, cycle, max_words):
-                columns = [[lang] * len(phrases), np.full(len(phrases), length, np.int32), phrases, cells, starts, n]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, COUNTS.types)], schema=COUNTS)
+                same = [pa.repeat(pa.scalar(v, t), len(phrases)) for v, t in ((lang, pa.string()), (length, pa.int32()))]
+                columns = [*same, phrases, pa.array(cells), pa.array(starts.astype(np.int32)), pa.array(n)]
+                yield pa.RecordBatch.from_arrays(columns, schema=COUNTS)
 
     return shard.mapInArrow(run, COUNT_TYPES)
 
