@@ -28,7 +28,7 @@ from mixspark.session import scratch_path
 
 # Characters that end a piece become a full stop, tabs become spaces, and A-Z lower case.
 TO_PIECES = bytes(46 if c in b".,;:!?\n\x0b\x0c\r" else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
-CHUNK = 8 << 20  # bytes of text counted at a time
+CHUNK = 4 << 20  # bytes of text counted at a time
 NEVER = 255
 MIN_CELLS, MAX_CELLS = 1 << 20, 1 << 26  # cells for each length, one byte each; 26 bits number a cell
 WORDS_PER_CELL = 16
