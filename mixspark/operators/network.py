@@ -46,8 +46,9 @@ class Network:
         """The same network with float32 arrays: about twice the scoring rate per core.
 
         Meant for searches that rank many candidates (region search), where a
-        relative error near 1e-7 is far below the search's own sampling error;
-        reported predictions and metrics use the double-precision network.
+        relative error near 1e-7 is far below the search's own sampling error.
+        The predictions a region search reports are these; all other
+        predictions and metrics use the double-precision network.
         """
         return Network(
             version=self.version,

@@ -6,6 +6,8 @@ pass of a pandas UDF (Arrow batches), then aggregates JVM-side.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,7 +16,7 @@ from pyspark.sql import types as T
 
 from mixspark import spec
 from mixspark.functions.columns import region_size
-from mixspark.operators import contracts, design, evaluation, monitoring, regions
+from mixspark.operators import blends, contracts, design, evaluation, monitoring, regions, surface
 from mixspark.operators.network import (
     PERMUTED_COLUMNS,
     Network,
@@ -27,6 +29,7 @@ from mixspark.operators.network import (
     score_one,
     versions_by_alias,
 )
+from mixspark.operators.scorers import Scorer, with_score
 from mixspark.operators.splits import newest_batch
 from mixspark.plans.common import clean, table
 from mixspark.session import scratch_path
@@ -139,20 +142,27 @@ def score_formulations(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------- monitoring
 
 
-def _score_with(df: DataFrame, net: Network, keys: list[str]) -> DataFrame:
-    return df.select(*keys, fail_if_not_finite(score_one(net, symmetric=True), net.version).alias("prediction"))
+def _score_with(df: DataFrame, scorer: Scorer, keys: list[str]) -> DataFrame:
+    return with_score(df, scorer).select(*keys, "prediction")
+
 
+def monitor_degradation(
+    spark: SparkSession, tables_dir: str, model_version: str | None = None, batch: int | None = None, scorer: Scorer | None = None
+) -> DataFrame:
+    """A frozen model's RMSE on batch b, on all earlier batches, and their ratio.
 
-def monitor_degradation(spark: SparkSession, tables_dir: str, model_version: str | None = None, batch: int | None = None) -> DataFrame:
-    """A frozen model's RMSE on batch b, on all earlier batches, and their ratio."""
-    version = model_version or _require(alias_version(spark, tables_dir, "champion"), "champion")
-    (net,) = networks(spark, tables_dir, [version])
+    With `scorer`, that rule is judged instead of a stored model, under the name `model_version`.
+    """
+    version = model_version
+    if scorer is None:
+        version = version or _require(alias_version(spark, tables_dir, "champion"), "champion")
+        (scorer,) = networks(spark, tables_dir, [version])
     trials = clean(spark, tables_dir)
     b = newest_batch(trials) if batch is None else batch
     sided = trials.where(F.col("batch_id") <= F.lit(b)).withColumn(
         "side", F.when(F.col("batch_id") == F.lit(b), F.lit("current")).otherwise(F.lit("reference"))
     )
-    scored = _score_with(sided, net, ["side", "y"])
+    scored = _score_with(sided, scorer, ["side", "y"])
     # One aggregate row, computed once: checked for empty sides and returned as it is.
     row = evaluation.degradation(scored.withColumn("_k", F.lit(1)), ["_k"]).first()
     if row is None or not row["n_reference"] or not row["n_current"]:
@@ -210,26 +220,28 @@ def batch_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.batch_monitor(clean(spark, tables_dir), net)
 
 
-def compare_models(spark: SparkSession, tables_dir: str, batch: int | None = None, margin: float = spec.PROMOTION_MARGIN) -> DataFrame:
-    """Rescore champion and challenger on one holdout batch and decide on promotion."""
-    aliases = versions_by_alias(table(spark, tables_dir, "models"))
-    challenger = _require(aliases.get("challenger"), "challenger")
-    champion = aliases.get("champion")
-    versions = [v for v in (champion, challenger) if v is not None]
-    nets = {n.version: n for n in networks(spark, tables_dir, versions)}
+def compare_models(
+    spark: SparkSession, tables_dir: str, batch: int | None = None, margin: float = spec.PROMOTION_MARGIN,
+    scorers: dict[str, Scorer] | None = None,
+) -> DataFrame:
+    """Score one holdout batch with champion and challenger and decide on promotion.
+
+    `scorers` can name other rules than the stored models with these aliases.
+    """
+    if scorers is None:
+        aliases = versions_by_alias(table(spark, tables_dir, "models"))
+        named = {alias: aliases[alias] for alias in ("champion", "challenger") if alias in aliases}
+        nets = {n.version: n for n in networks(spark, tables_dir, list(named.values()))}
+        scorers = {alias: nets[version] for alias, version in named.items()}
+    else:
+        named = {alias: alias for alias in scorers}
+    challenger, champion = _require(named.get("challenger"), "challenger"), named.get("champion")
     trials = clean(spark, tables_dir)
     h = newest_batch(trials) if batch is None else batch
-    holdout = trials.where(F.col("batch_id") == F.lit(h))
-    cols = [score_one(nets[challenger], True).alias("p_chal")]
-    if champion is not None:
-        cols.append(score_one(nets[champion], True).alias("p_champ"))
-    scored = holdout.select("y", *cols)
-
-    def sq(c: str):
-        return (F.col(c) - F.col("y")) * (F.col(c) - F.col("y"))
-
-    aggs = [F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(sq("p_chal"))).alias("challenger_rmse")]
-    aggs.append(F.sqrt(F.avg(sq("p_champ"))).alias("champion_rmse") if champion is not None else F.lit(None).cast("double").alias("champion_rmse"))
+    scored = with_score(trials.where(F.col("batch_id") == F.lit(h)), scorers["challenger"], "p_chal")
+    scored = with_score(scored, scorers["champion"], "p_champ") if champion else scored.withColumn("p_champ", F.lit(None).cast("double"))
+    rmse = lambda c: F.sqrt(F.avg((F.col(c) - F.col("y")) * (F.col(c) - F.col("y"))))
+    aggs = [F.count(F.lit(1)).alias("n"), rmse("p_chal").alias("challenger_rmse"), rmse("p_champ").alias("champion_rmse")]
     # One aggregate row, computed once: checked for an empty holdout and returned as it is.
     row = scored.agg(*aggs).first()
     if row["n"] == 0:
@@ -347,14 +359,15 @@ def metrics_diff(spark: SparkSession, tables_dir: str, base: str | None = None,
 # ------------------------------------------------------------- region search
 
 
-def suggest(requests: DataFrame, net: Network, key: str = "request_id") -> DataFrame:
+def suggest(requests: DataFrame, scorer: Scorer, key: str = "request_id") -> DataFrame:
     """Sample, score and keep the best candidates of each request.
 
     `requests` carries key, descriptors, n_samples, top_fraction, objective
     and seed (already validated). Candidates are generated inside the
     partition of their request (hash-partitioned by key, sized to the total
-    number of candidates), scored by the order-averaged network and reduced
-    to each key's best k in the same Python pass. Returns the kept rows.
+    number of candidates). A stored network scores them in single precision and
+    keeps each key's best k in the same Python pass; with any other scorer a
+    window in that partition keeps them. Returns the kept rows.
     """
     flat = requests.select(
         key, "n_samples", "seed", *design.flatten_descriptors(F.col("descriptors")),
@@ -363,13 +376,16 @@ def suggest(requests: DataFrame, net: Network, key: str = "request_id") -> DataF
     )
     partitions = design.fan_out_partitions(flat, "n_samples")
     candidates = design.sample_simplex(flat, partitions=partitions, key=key)
+    if not isinstance(scorer, Network):
+        kept = regions.keep_top(with_score(candidates, scorer, "score"), key, "sample_id", "_k", "_max")
+        return kept.select(key, "sample_id", *spec.FRACTIONS, "score", "rank")
     features = list(spec.FEATURES)
-    fast = net.single_precision()
+    fast = scorer.single_precision()
 
-    def scorer(pdf: pd.DataFrame) -> np.ndarray:
+    def fast_scores(pdf: pd.DataFrame) -> np.ndarray:
         return predict(fast, pdf[features].to_numpy(np.float32), True)
 
-    return regions.keep_top_scored(candidates, key, "sample_id", "_k", "_max", scorer, net.version)
+    return regions.keep_top_scored(candidates, key, "sample_id", "_k", "_max", fast_scores, scorer.version)
 
 
 def describe_regions(kept: DataFrame, key: str) -> DataFrame:
@@ -382,19 +398,21 @@ def describe_regions(kept: DataFrame, key: str) -> DataFrame:
     )
 
 
-def suggest_regions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def suggest_regions(spark: SparkSession, tables_dir: str, out_dir: str | None = None, scorer: Scorer | None = None) -> DataFrame:
     """Flagship: a promising region of the simplex for every valid region request.
 
     Kept candidates are checkpointed once; the summary, the envelope polygons
     and the rejected requests (with reasons) are all derived from it, and
-    the last two are written under `out_dir`.
+    the last two are written under `out_dir`. The champion scores, unless
+    `scorer` gives another rule.
     """
     out_dir = out_dir or scratch_path(spark, "regions")
-    net = networks(spark, tables_dir, [_require(alias_version(spark, tables_dir, "champion"), "champion")])[0]
+    if scorer is None:
+        (scorer,) = networks(spark, tables_dir, [_require(alias_version(spark, tables_dir, "champion"), "champion")])
     checked = contracts.validate_region_requests(table(spark, tables_dir, "region_requests"))
     checked.where(~F.col("valid")).select("request_id", "study_id", "reasons").write.mode("overwrite").parquet(f"{out_dir}/rejected")
     valid = checked.where(F.col("valid"))
-    kept = suggest(valid, net).checkpoint(eager=True)
+    kept = suggest(valid, scorer).checkpoint(eager=True)
     regions.region_envelope(kept, "request_id", "sample_id").write.mode("overwrite").parquet(f"{out_dir}/envelopes")
     described = describe_regions(kept, "request_id")
     info = valid.select("request_id", "study_id", "objective", "n_samples")
@@ -424,3 +442,18 @@ def suggest_regions_for_studies(spark: SparkSession, tables_dir: str) -> DataFra
     return describe_regions(kept, "study_id").select(
         "study_id", "region_size", "best_prediction", "threshold", "centroid_x1", "centroid_x2", "centroid_x3"
     )
+
+
+BLEND_PROTOCOLS = ("v1", "v2")
+
+
+def best_blends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The blend to try first for every valid region request, under both live models and the closed form of each protocol."""
+    aliases = versions_by_alias(table(spark, tables_dir, "models"))
+    named = {alias: aliases[alias] for alias in ("champion", "challenger") if alias in aliases}
+    nets = {n.version: n for n in networks(spark, tables_dir, list(named.values()))}
+    scorers: dict[str, Scorer] = {alias: nets[version] for alias, version in named.items()}
+    scorers |= {protocol: surface.response(F.lit(protocol)) for protocol in BLEND_PROTOCOLS}
+    requests = contracts.validate_region_requests(table(spark, tables_dir, "region_requests")).where("valid")
+    found = [blends.best_blends(requests, scorer).withColumn("scorer", F.lit(name)) for name, scorer in scorers.items()]
+    return reduce(DataFrame.unionByName, found).select("request_id", "scorer", "objective", *spec.FRACTIONS, "score")
