@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixspark import spec
-from mixspark.functions.joins import small_side
-from mixspark.operators.ingest import clean_trials
+from mixspark.operators.ingest import CLEAN_COLUMNS, with_failures
 
 APPEND_COLUMNS = ["trial_id", "study_id", "batch_id", "protocol", "family", "x1", "x2", "x3", "y"]
 
@@ -57,32 +56,40 @@ def next_batch_id(existing: DataFrame) -> int:
     return 0 if top is None else int(top) + 1
 
 
-def append_batch(existing: DataFrame, new_rows: DataFrame, batch_log: DataFrame, clean_path: str | None = None) -> DataFrame:
-    """Clean a newly arrived batch and append it under the next batch id.
+def check_calendar(batch_log: DataFrame, batch: int) -> None:
+    """Refuse a batch whose calendar row names an unknown family or protocol; no protocol means the default."""
+    for row in batch_log.where(F.col("batch_id") == F.lit(batch)).select("families", "protocol").distinct().collect():
+        unknown = sorted(str(f) for f in set(row["families"] or []) - set(spec.FAMILIES))
+        if unknown:
+            raise ValueError(f"batch {batch} is planned with unknown families: {unknown}")
+        if row["protocol"] is not None and row["protocol"] not in spec.PROTOCOLS:
+            raise ValueError(f"batch {batch} is planned with an unknown protocol: {row['protocol']}")
 
-    Fails when the batch has no clean rows or carries an unknown family or
-    protocol. Trials already in the table (same trial_id) are left out, so a
-    replay of the same batch appends nothing. With `clean_path`, the rows
-    are appended to that batch-partitioned table; the appended rows are
-    returned either way (materialised once, so the id and the anti join are
-    not recomputed after the write).
+
+def append_batch(
+    existing: DataFrame, new_rows: DataFrame, batch_log: DataFrame, batch: int, clean_path: str | None = None, quarantine_path: str | None = None
+) -> DataFrame:
+    """Clean the newly arrived rows of `batch` and append them under the next batch id.
+
+    Fails, and writes nothing, when the calendar plans the batch with unknown families
+    or protocols, or when it has no clean rows. Rows that break a rule go to
+    `quarantine_path` with the checks they failed. Trials already in the table (same
+    trial_id) are left out, so a replay of the same batch appends nothing. With
+    `clean_path`, the rows are appended to that batch-partitioned table; the appended
+    rows are returned either way.
     """
-    cleaned = clean_trials(new_rows, batch_log)
-    stats = cleaned.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum((~F.col("family").isin(*spec.FAMILIES)).cast("long")).alias("bad_family"),
-        F.sum((~F.coalesce(F.col("protocol"), F.lit(spec.DEFAULT_PROTOCOL)).isin(*spec.PROTOCOLS)).cast("long")).alias("bad_protocol"),
-    ).first()
-    if stats["n"] == 0:
+    check_calendar(batch_log, batch)
+    checked = with_failures(new_rows, batch_log).checkpoint(eager=True)
+    cleaned = checked.where(F.size("failures") == 0)
+    if cleaned.isEmpty():
         raise ValueError("refusing to append an empty batch")
-    if stats["bad_family"] or stats["bad_protocol"]:
-        raise ValueError("refusing a batch with unknown families or protocols")
     new_id = next_batch_id(existing)
-    fresh = cleaned.join(existing.select("trial_id"), on="trial_id", how="left_anti").withColumn(
-        "batch_id", F.lit(new_id).cast("long")
-    )
-    if clean_path is None:
-        return fresh.select(*APPEND_COLUMNS)
+    fresh = cleaned.join(existing.select("trial_id"), on="trial_id", how="left_anti").withColumn("batch_id", F.lit(new_id).cast("long"))
     fresh = fresh.checkpoint(eager=True)
-    fresh.select(*existing.columns).hint("rebalance", "batch_id").write.mode("append").partitionBy("batch_id").parquet(clean_path)
+    if quarantine_path is not None:
+        # One batch's failures are one folder, so a replay writes the same rows again.
+        failing = checked.where(F.size("failures") > 0).select(*CLEAN_COLUMNS, "failures")
+        failing.write.mode("overwrite").parquet(f"{quarantine_path}/source_batch={batch}")
+    if clean_path is not None:
+        fresh.select(*existing.columns).hint("rebalance", "batch_id").write.mode("append").partitionBy("batch_id").parquet(clean_path)
     return fresh.select(*APPEND_COLUMNS)

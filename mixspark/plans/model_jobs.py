@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from mixspark import spec
 from mixspark.functions.columns import region_size
-from mixspark.operators import blends, contracts, design, evaluation, monitoring, regions, surface
+from mixspark.operators import backtest, blends, contracts, design, evaluation, monitoring, regions, surface
 from mixspark.operators.network import (
     PERMUTED_COLUMNS,
     Network,
@@ -457,3 +457,10 @@ def best_blends(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = contracts.validate_region_requests(table(spark, tables_dir, "region_requests")).where("valid")
     found = [blends.best_blends(requests, scorer).withColumn("scorer", F.lit(name)) for name, scorer in scorers.items()]
     return reduce(DataFrame.unionByName, found).select("request_id", "scorer", "objective", *spec.FRACTIONS, "score")
+
+
+def pick_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored model and past study: had only the trials it ranks best been run, would the best blend be among them?"""
+    keys = ["study_id", "trial_id", "batch_id", "y"]
+    scored = predict_long(clean(spark, tables_dir), networks(spark, tables_dir), keys, symmetric=True)
+    return backtest.pick_backtest(scored, table(spark, tables_dir, "models"))

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixspark import spec
-from mixspark.operators import contracts, features, ingest, manifest, splits
+from mixspark.operators import contracts, features, ingest, manifest, splits, text_records
 from mixspark.operators.network import load_networks, versions_by_alias
 from mixspark.plans.common import clean, table
 from mixspark.session import scratch_path
-from mixspark.sources.tables import read_raw, table_path
+from mixspark.sources.tables import TRIALS_SCHEMA, read_raw, table_path
 
 
 def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,3 +114,9 @@ def apply_scaler(spark: SparkSession, tables_dir: str, model_version: str | None
     version = model_version or versions_by_alias(models)["champion"]
     (net,) = load_networks(models, table(spark, tables_dir, "net_weights"), [version])
     return features.apply_scaler(clean(spark, tables_dir), list(net.features), list(net.mean), list(net.std))
+
+
+def import_text_trials(records: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Trials from records of text, each column in its declared type; records that do not convert stay under `out_dir`."""
+    converted, _ = text_records.import_records(records, TRIALS_SCHEMA, out_dir or scratch_path(records.sparkSession, "text-trials"))
+    return converted
