@@ -2,8 +2,8 @@
 
 Every comparison runs on one long table `(keys..., side, column_name, value)`
 where `keys` name independent comparisons (none for one comparison,
-`batch_id` for the history of every batch, `lab_site` for one comparison per
-site). Values are first counted per (keys, column, value) on each side, a
+`lab_site` for one comparison per site; the history of every batch has its own
+module, `history`). Values are first counted per (keys, column, value) on each side, a
 partial aggregate that collapses the many repeated descriptor values before
 any shuffle. Everything after that works on the counted distinct values:
 
@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixspark import spec
-from mixspark.functions.columns import is_finite
 from mixspark.functions.joins import small_side
 from mixspark.operators.scan import running_totals
 
@@ -43,27 +42,6 @@ def side_counts(long: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def batch_history_counts(clean: DataFrame, columns: list[str]) -> DataFrame:
-    """Counts for every batch b against all batches before b, keyed by batch_id.
-
-    Each batch's value counts are its own current side and are replicated
-    (as reference) to every later batch id up to the newest one; the
-    replication runs on counted distinct values, not on trial rows.
-    """
-    long = to_long(clean, columns, ["batch_id"], F.lit(CURRENT))
-    per_batch = long.groupBy("batch_id", "column_name", "value").agg(F.count(F.lit(1)).alias("c"))
-    newest = clean.agg(F.max("batch_id")).first()[0]
-    if newest is None:
-        return per_batch.select("batch_id", "column_name", "value", F.col("c").alias("c_ref"), F.col("c").alias("c_cur")).limit(0)
-    current = per_batch.select("batch_id", "column_name", "value", F.lit(0).cast("long").alias("c_ref"), F.col("c").alias("c_cur"))
-    later = F.explode(F.sequence(F.col("batch_id") + 1, F.lit(newest).cast("long")))
-    reference = per_batch.where(F.col("batch_id") < F.lit(newest)).select(
-        later.alias("batch_id"), "column_name", "value", F.col("c").alias("c_ref"), F.lit(0).cast("long").alias("c_cur")
-    )
-    both = current.unionByName(reference)
-    return both.groupBy("batch_id", "column_name", "value").agg(F.sum("c_ref").alias("c_ref"), F.sum("c_cur").alias("c_cur"))
-
-
 # --------------------------------------------------------------- statistics
 
 
@@ -199,18 +177,6 @@ def column_drift(psi_df: DataFrame, ks_df: DataFrame, keys: list[str], threshold
     return joined.select(*keys, "column_name", "psi", "ks", drifted.alias("drifted"))
 
 
-def approximate_edges(long: DataFrame, keys: list[str], bins: int = spec.PSI_BINS, accuracy: int = 10000) -> DataFrame:
-    """Edges from approximate reference quantiles (rank error <= n / accuracy), one sketch per column."""
-    probs = [i / bins for i in range(bins + 1)]
-    q = long.where(F.col("side") == REFERENCE).groupBy(*keys, "column_name").agg(
-        F.percentile_approx("value", probs, accuracy).alias("q")
-    )
-    e = F.array_distinct(F.array_sort(F.col("q")))
-    n = F.size(e)
-    opened = F.when(n >= 3, F.concat(F.array(F.lit(float("-inf"))), F.slice(e, 2, n - 2), F.array(F.lit(float("inf"))))).otherwise(e)
-    return q.select(*keys, "column_name", opened.alias("edges"), n.alias("n_edges"))
-
-
 # ------------------------------------------------------------- categories
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixspark import spec
-from mixspark.operators import drift
+from mixspark.operators.history import history_drift, value_counts
 from mixspark.operators.network import Network, fail_if_not_finite, score_one
 
 MONITOR_SCHEMA = (
@@ -15,23 +15,30 @@ MONITOR_SCHEMA = (
 )
 
 
+def error_sums(clean: DataFrame, net: Network) -> DataFrame:
+    """batch_id, n, sse: rows and squared errors of the model's order-averaged predictions. Sums of separate rows add up."""
+    sq = (F.col("prediction") - F.col("y")) * (F.col("prediction") - F.col("y"))
+    scored = clean.select("batch_id", "y", fail_if_not_finite(score_one(net, True), net.version).alias("prediction"))
+    return scored.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"), F.sum(sq).alias("sse"))
+
+
 def batch_monitor(
     clean: DataFrame, net: Network, psi_threshold: float = spec.PSI_THRESHOLD, share_threshold: float = spec.SHARE_THRESHOLD
 ) -> DataFrame:
-    """Per batch: drift and the model's degradation against all lower batches, in one job.
+    """Per batch: drift and the model's degradation against all lower batches, in one job."""
+    return monitor_state(value_counts(clean, spec.DESCRIPTORS), error_sums(clean, net), psi_threshold, share_threshold)
+
+
+def monitor_state(
+    counts: DataFrame, per_batch: DataFrame, psi_threshold: float = spec.PSI_THRESHOLD, share_threshold: float = spec.SHARE_THRESHOLD
+) -> DataFrame:
+    """The monitor table from value counts and error sums of every batch; no trial is read or scored again.
 
-    Drift comes from the batch-keyed history counts; degradation from one
-    scoring pass whose squared errors are summed per batch and accumulated
-    over lower batches with a window on the small per-batch table.
+    A batch's reference errors are those of lower batches, accumulated with a
+    window on the small per-batch table.
     """
-    counts = drift.batch_history_counts(clean, spec.DESCRIPTORS)
-    stats = drift.drift_statistics(counts, ["batch_id"])
-    per_column = drift.column_drift(stats["psi"], stats["ks"], ["batch_id"], psi_threshold)
+    per_column = history_drift(counts, psi_threshold)
     share = per_column.groupBy("batch_id").agg(F.avg(F.col("drifted").cast("double")).alias("drift_share"))
-
-    sq = (F.col("prediction") - F.col("y")) * (F.col("prediction") - F.col("y"))
-    scored = clean.select("batch_id", "y", fail_if_not_finite(score_one(net, True), net.version).alias("prediction"))
-    per_batch = scored.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"), F.sum(sq).alias("sse"))
     before = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     hist = per_batch.select(
         "batch_id", "n", "sse",

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mixspark.operators.ingest import CLEAN_COLUMNS, with_failures
-from mixspark.operators.monitoring import MONITOR_SCHEMA, batch_monitor
+from mixspark import spec
+from mixspark.operators.history import value_counts
+from mixspark.operators.ingest import CLEAN_COLUMNS, read_clean, with_failures
+from mixspark.operators.monitoring import error_sums, monitor_state
 from mixspark.operators.network import Network
 from mixspark.plans.model_jobs import score_requests
 from mixspark.sources.tables import FORMULATION_REQUESTS_SCHEMA, TRIALS_SCHEMA
@@ -86,22 +88,34 @@ def stream_ingest_trials(
 
 # -------------------------------------------------------------- monitoring
 
+
+def _update_state(spark: SparkSession, rows: DataFrame, path: str, schema: str) -> DataFrame:
+    """Replace the batches of `rows` in the state table at `path`, and return the whole table."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def stream_batch_monitor(
     spark: SparkSession, source_dir: str, batch_log: DataFrame, net: Network, clean_path: str, quarantine_path: str,
     monitor_path: str, checkpoint: str, files_per_trigger: int = 1, available_now: bool = True,
 ) -> StreamingQuery:
     """For each micro-batch of arriving trials: validate, append, then refresh the per-batch monitor table.
 
-    The monitor table has one row per batch and is recomputed from the clean
-    table and overwritten whenever new clean rows arrive, so late rows update
-    every batch whose history they belong to, and a replay changes nothing.
+    Two state tables beside the monitor table hold, for each batch, its counted values
+    and its error sums. A micro-batch reads and scores the trials of the batches that it
+    adds to, and replaces their state; the monitor table then comes from the state
+    alone. Late rows so update every batch whose history they belong to, and a replay,
+    also one after a crash between two writes, gives the same tables.
     """
     calendar = batch_log.cache()
+    counts_schema = "column_name string, value double, c long, batch_id long"
 
     def handle(batch: DataFrame, _epoch: int) -> None:
-        n_clean, _ = ingest_micro_batch(batch, calendar, clean_path, quarantine_path)
-        if n_clean:
-            clean = spark.read.parquet(clean_path).select(*CLEAN_COLUMNS)
-            batch_monitor(clean, net).write.mode("overwrite").parquet(monitor_path)
+        ingest_micro_batch(batch, calendar, clean_path, quarantine_path)
+        touched = [r[0] for r in batch.select("batch_id").distinct().collect() if r[0] is not None]
+        changed = read_clean(spark, clean_path).where(F.col("batch_id").isin(touched))
+        counts = _update_state(spark, value_counts(changed, spec.DESCRIPTORS), f"{monitor_path}-values", counts_schema)
+        errors = _update_state(spark, error_sums(changed, net), f"{monitor_path}-errors", "n long, sse double, batch_id long")
+        monitor_state(counts, errors).write.mode("overwrite").parquet(monitor_path)
 
     return _run(_source(spark, source_dir, TRIALS_SCHEMA, files_per_trigger), handle, checkpoint, available_now)
