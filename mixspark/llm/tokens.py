@@ -36,17 +36,21 @@ class WordEncoder:
         split = [(text or "").encode("utf-8", "replace").split() for text in texts]
         if len(self.known) > MAX_WORDS:
             self.known.clear()
-        self._learn(set().union(*split) - self.known.keys())
+        self._learn(self._new(set().union(*split)))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
+    def _new(self, words: set[bytes]) -> set[bytes]:
+        """Those not known yet. A difference with the dictionary's keys would go through all of them each time."""
+        return {word for word in words if word not in self.known}
+
     def _learn(self, new: set[bytes]) -> None:
         if self.ends is None:
             return self._learn_singly(new)
         stems = {word: word.rstrip(MARKS) for word in new}
         letters = {stem for stem in stems.values() if stem.decode().isalpha()}
-        self._learn_together(list(letters - self.known.keys()))
+        self._learn_together(list(self._new(letters)))
         marks = {word[len(stem) :] for word, stem in stems.items() if stem in letters} - {b""}
-        self._learn_singly({word for word, stem in stems.items() if stem not in letters} | marks - self.known.keys())
+        self._learn_singly({word for word, stem in stems.items() if stem not in letters} | self._new(marks))
         for word, stem in stems.items():
             if len(stem) < len(word) and stem in letters:
                 self.known[word] = self.known[stem] + self.known[word[len(stem) :]]
