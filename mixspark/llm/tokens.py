@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 
-MAX_WORDS = 1_000_000  # words a worker process remembers
+MAX_WORDS = 500_000  # words a worker process remembers
 TOGETHER = 20  # words encoded as one text
 MARKS = b".,;:!?"  # punctuation split off the end of a word
 
