@@ -26,11 +26,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """`name`, with underscores before it until `df` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def in_written_order(df: DataFrame) -> DataFrame:
     """Rows of Parquet files that Spark wrote, in the order in which it wrote them; a plain read takes large files first."""
     file = F.col("_metadata.file_name")
-    place = [F.regexp_extract(file, r"^part-(\d+)", 1).cast("long").alias("_part"), file.alias("_file"), F.col("_metadata.row_index").alias("_row")]
-    return df.select("*", *place).repartitionByRange("_part", "_file", "_row").sortWithinPartitions("_part", "_file", "_row").select(*df.columns)
+    place = F.struct(F.regexp_extract(file, r"^part-(\d+)", 1).cast("long"), file, F.col("_metadata.row_index"))
+    name = unused_name(df, "place")
+    return df.select("*", place.alias(name)).repartitionByRange(name).sortWithinPartitions(name).drop(name)
 
 
 def fold(doc_id: Column, folds: int) -> Column:
@@ -62,6 +71,6 @@ def kept_rows(docs: DataFrame, marked: DataFrame) -> DataFrame:
     if repeated.isEmpty():
         return left
     # Rows repeated with the same id and text: nothing tells them apart, so any one of them stays.
-    key = [F.col("doc_id").eqNullSafe(F.col("_id")), text_key(F.col("text")).eqNullSafe(F.col("_key"))]
-    again = repeated.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    again = repeated.select(F.col("doc_id").alias("again_id"), F.col("text_key").alias("again_key"))
+    key = left["doc_id"].eqNullSafe(again["again_id"]) & text_key(left["text"]).eqNullSafe(again["again_key"])
     return without(left, repeated).unionByName(left.join(again, key, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -3,7 +3,9 @@
 Every language has two reference histograms, taken over all its documents: kinds
 of characters, and its most common short words. A document is compared with
 both by the Jensen-Shannon distance. Short texts have noisy histograms, so each
-comparison needs a minimum length. Plain counts of repetition and symbols come
+comparison needs a minimum length: for words, one at which a usual text of the
+language has several of the common ones. A language that hardly uses short words
+is judged by its characters alone. Plain counts of repetition and symbols come
 with it. Everything is built from DataFrame functions.
 """
 
@@ -28,6 +30,7 @@ COMMON_WORDS = 16
 COMMON_LENGTH = 4  # longest common word counted
 MIN_CHARS = 400
 MIN_WORDS = 50
+MIN_COMMON = 5  # common words that a usual text of the same length has, at least
 MAX_LANGUAGES = 10_000
 CHAR_LIMIT = 0.25
 WORD_LIMIT = 0.72
@@ -94,9 +97,12 @@ def word_counts(short: Column, common: Column) -> Column:
 
 
 def language_references(made: DataFrame) -> DataFrame:
-    """language, kinds, common, counts: the histograms of each language, summed over its documents (language, kinds, short)."""
+    """The histograms of each language, summed over its documents (language, n, kinds, short).
+
+    language, kinds, common, counts, and common_share: the part of all words that the common ones make up.
+    """
     n = len(KINDS) + 1
-    total = made.groupBy("language").agg(F.array(*[F.sum(F.get("kinds", F.lit(i))) for i in range(n)]).alias("kinds"))
+    total = made.groupBy("language").agg(F.array(*[F.sum(F.get("kinds", F.lit(i))) for i in range(n)]).alias("kinds"), F.sum("n").alias("n_words"))
     words = made.select("language", F.explode(F.split(F.btrim("short"), "  ")).alias("word")).where("word <> ''")
     words = words.groupBy("language", "word").agg(F.count("*").cast("double").alias("n"))
     rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("n"), "word"))
@@ -105,6 +111,7 @@ def language_references(made: DataFrame) -> DataFrame:
     return total.join(top, "language", "left").select(
         "language", "kinds", F.coalesce("top.word", F.array().cast("array<string>")).alias("common"),
         F.coalesce("top.n", F.array().cast("array<double>")).alias("counts"),
+        F.coalesce(F.aggregate("top.n", F.lit(0.0), lambda s, x: s + x) / F.nullif("n_words", F.lit(0)), F.lit(0.0)).alias("common_share"),
     )
 
 
@@ -131,10 +138,11 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     A null text has no words, and a null language is a language of its own.
     Texts under MIN_WORDS words, or with more than half of their words in
     repeated runs of three, fail the plain rules (base_failed) and are not kept.
+    A distance is null where a text is too short for the comparison.
     """
     made = stored(make_up(docs), "make-up")
     found = collect_small(language_references(made), MAX_LANGUAGES, "languages")
-    types = "language string, usual_kinds array<double>, common array<string>, counts array<double>"
+    types = "language string, usual_kinds array<double>, common array<string>, counts array<double>, common_share double"
     references = F.broadcast(docs.sparkSession.createDataFrame(found, types))  # at most MAX_LANGUAGES rows
     n, again = F.col("n"), F.col("again")
     failed = (n < MIN_WORDS) | (100 * again > 50 * n)
@@ -144,7 +152,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     judged = made.join(references, "language", "left").select(
         "doc_id", n.alias("n_words"), (F.col("n_chars") - F.get("kinds", F.lit(SPACE_KIND)).cast("long")).alias("word_chars"),
         "n_symbols", "n_dup_lines", again.alias("n_repeat_words"), failed.alias("base_failed"),
-        char_distance.alias("char_distance"), F.when(n >= MIN_WORDS, word_distance).alias("word_distance"),
+        char_distance.alias("char_distance"), F.when((n >= MIN_WORDS) & (n * F.col("common_share") >= MIN_COMMON), word_distance).alias("word_distance"),
     )
     near = (F.coalesce("char_distance", F.lit(0.0)) <= CHAR_LIMIT) & (F.coalesce("word_distance", F.lit(0.0)) <= WORD_LIMIT)
     return judged.select(*judged.columns[:7], (~F.col("base_failed") & near).alias("kept"), "char_distance", "word_distance")

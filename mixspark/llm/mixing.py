@@ -28,33 +28,48 @@ from mixspark.llm.common import stored, text_key
 BLOCK_CHARS = 65_536
 TEMPER = 0.7  # shares follow the source's size to this power, which favours small sources
 MAX_SOURCES = 100_000  # a mix of more sources is refused
-FRAME = 1_000  # blocks in a frame, about: the resolution of the shares
+FRAME = 1_000  # blocks in a frame, at least: the resolution of the shares
+PER_SOURCE = 50  # blocks in a frame for each source, at least, so that whole shares of small sources take little from the others
 
 
 def frame_slots(shares: np.ndarray, blocks: np.ndarray) -> list[tuple[int, int, int]]:
     """(slot, source, block) of one frame, for sources with `blocks` <= `shares` blocks left in it."""
-    jobs = []
-    for s, (share, n) in enumerate(zip(shares, blocks)):
-        # Slots filled once the source has earned i blocks, times its share: exact in integers.
-        filled = np.minimum(blocks[:, None] * share, shares[:, None] * np.arange(n + 1)).sum(0)
-        jobs += zip((filled[:-1] // share).tolist(), (-(-filled[1:] // share)).tolist(), [s] * n, range(n))
-    jobs.sort()
+    # Sources by the part of the frame after which they run out: those before it have given all their blocks, the others still earn.
+    runs_out = np.argsort(blocks / shares, kind="stable")
+    ends = (blocks / shares)[runs_out]
+    given = np.append(0, np.cumsum(blocks[runs_out]))
+    earning = shares.sum() - np.append(0, np.cumsum(shares[runs_out]))
+
+    source = np.repeat(np.arange(len(blocks)), blocks)
+    block = np.arange(len(source)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    share = shares[source]
+
+    def filled(earned: np.ndarray) -> np.ndarray:
+        """Slots filled once each source has earned so many blocks, times its share: exact in integers."""
+        out = np.searchsorted(ends, earned / share)
+        return given[out] * share + earning[out] * earned
+
+    release, deadline = filled(block) // share, -(-filled(block + 1) // share)
+    order = np.lexsort((block, source, deadline, release))
+    jobs = zip(*(a[order].tolist() for a in (release, deadline, source, block)))
     released: list[tuple[int, int, int]] = []
-    plan, at = [], 0
-    for slot in range(len(jobs)):
-        while at < len(jobs) and jobs[at][0] <= slot:
-            heapq.heappush(released, jobs[at][1:])
-            at += 1
-        _, source, block = heapq.heappop(released)
-        plan.append((slot, source, block))
+    plan, job = [], next(jobs, None)
+    for slot in range(len(order)):
+        while job and job[0] <= slot:
+            heapq.heappush(released, job[1:])
+            job = next(jobs, None)
+        plan.append((slot, *heapq.heappop(released)[1:]))
     return plan
 
 
 def tempered_shares(docs: DataFrame, temper: float = TEMPER, frame: int = FRAME) -> DataFrame:
-    """source, share: whole numbers that sum to about `frame`, in proportion to the source's text to the power `temper`."""
+    """source, share: whole numbers in proportion to the source's text to the power `temper`.
+
+    They sum to about `frame`, or to PER_SOURCE for each source if that is more.
+    """
     size = docs.groupBy("source").agg(F.pow(F.sum(F.length(F.coalesce("text", F.lit("")))) + 1.0, temper).alias("size"))
-    total = size.agg(F.sum("size").alias("total"))
-    share = F.greatest(F.lit(1), F.round(F.col("size") / F.col("total") * frame)).cast("long")
+    total = size.agg(F.sum("size").alias("total"), F.greatest(F.lit(frame), PER_SOURCE * F.count("*")).alias("frame"))
+    share = F.greatest(F.lit(1), F.round(F.col("size") / F.col("total") * F.col("frame"))).cast("long")
     return size.join(F.broadcast(total)).select("source", share.alias("share"))  # one row of totals
 
 
@@ -122,7 +137,7 @@ def _plan(sizes: DataFrame) -> DataFrame:
 
 def mixed(docs: DataFrame, shares: DataFrame | None = None) -> DataFrame:
     """All rows of `docs`, unchanged, in the order of the mix."""
-    order = mix(docs, shares).groupBy("doc_id", "text_key").agg(F.min(F.struct("slot", "offset")).alias("_place"))
-    order = order.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "_place").hint("shuffle_hash")
-    match = docs["doc_id"].eqNullSafe(order["_id"]) & text_key(docs["text"]).eqNullSafe(order["_key"])
-    return docs.join(order, match, "left").orderBy("_place").select(*[docs[c] for c in docs.columns])
+    order = mix(docs, shares).groupBy("doc_id", "text_key").agg(F.min(F.struct("slot", "offset")).alias("place"))
+    order = order.select(F.col("doc_id").alias("mix_id"), F.col("text_key").alias("mix_key"), "place").hint("shuffle_hash")
+    match = docs["doc_id"].eqNullSafe(order["mix_id"]) & text_key(docs["text"]).eqNullSafe(order["mix_key"])
+    return docs.join(order, match, "left").orderBy(order["place"]).select(*[docs[c] for c in docs.columns])

@@ -83,22 +83,25 @@ def passages_of(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments [start, end) of a score sequence, in order.
 
     The linear-time algorithm of Ruzzo and Tompa. Only words with a positive
-    score can begin or end a segment, so the scan visits those alone.
+    score can begin or end a segment, so the scan visits those alone. Each segment
+    remembers the last one before it with a lower total, the next that a search
+    has to look at, so that a very long text takes no more time a word.
     """
     total = np.concatenate([[0.0], np.cumsum(scores)])
-    found: list[tuple[int, int, float, float]] = []  # start, end, total before, total after
+    found: list[tuple[int, int, float, float, int]] = []  # start, end, total before, total after, last with a lower total before
     for i in np.flatnonzero(scores > 0):
         start, end, low, high = int(i), int(i) + 1, float(total[i]), float(total[i + 1])
-        while found:
-            j = len(found) - 1
+        j = len(found) - 1
+        while True:
             while j >= 0 and found[j][2] >= low:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= high:
                 break
-            start, low = found[j][0], found[j][2]
+            start, _, low, _, lower = found[j]
             del found[j:]
-        found.append((start, end, low, high))
-    return [(s, e, high - low) for s, e, low, high in found]
+            j = lower
+        found.append((start, end, low, high, j))
+    return [(s, e, high - low) for s, e, low, high, _ in found]
 
 
 def scan(text: str | None, scores: WordScores) -> tuple[int, list[tuple[int, int, float]]]:
@@ -192,5 +195,8 @@ def score_column(model: ToxicityModel, docs: DataFrame):
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """`docs` with `toxicity`: score in [0, 1], words, passages. A null text counts as empty and has no passage."""
+    """`docs` with `toxicity`: score in [0, 1], words, passages. A null text counts as empty and has no passage.
+
+    A column `toxicity` of `docs` is replaced; score_column() leaves all columns as they are.
+    """
     return docs.withColumn("toxicity", score_column(model, docs))

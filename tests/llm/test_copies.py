@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from mixspark.llm import exact_copies, near_copies
 from mixspark.llm.components import connected_components
@@ -51,6 +52,18 @@ def test_dropping_copies_keeps_one_row_of_each_text(spark):
     assert set(left[0].asDict()) == {"doc_id", "text", "row"}
 
 
+def test_dropping_copies_leaves_other_columns_alone(spark):
+    """Also those named like the columns that the work itself needs."""
+    rows = [(1, "a b", 10), (1, "a b", 10), (2, "a  b", 20), (3, "c", 30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id long")
+    docs = docs.select("*", *[F.col("_id").alias(c) for c in ("_key", "kept", "n", "text_key", "again_id", "_gone_id")])
+    for drop in (exact_copies.drop_copies, near_copies.drop_near_copies):
+        left = drop(docs)
+        assert left.columns == docs.columns
+        assert {(r["doc_id"], r["text"]) for r in left.collect()} >= {(1, "a b"), (3, "c")}
+    assert sorted(tuple(r) for r in exact_copies.drop_copies(docs).collect()) == [(1, "a b", *[10] * 7), (3, "c", *[30] * 7)]
+
+
 def shingle_set(text: str | None) -> set:
     words = (text or "").encode().split()
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()

@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -34,6 +35,16 @@ def test_passages_are_the_maximal_segments():
         assert [p[:2] for p in found] == [p[:2] for p in best(scores, 0, len(scores))]
 
 
+def test_passages_of_a_very_long_text_take_linear_time():
+    """Toxic words far apart: no passage ever joins another, and every one has to be remembered."""
+    for step in (-1.5, -0.5):
+        scores = np.tile([1.0, step], 300_000)
+        started = time.process_time()
+        found = toxicity.passages_of(scores)
+        assert time.process_time() - started < 10
+        assert len(found) == (300_000 if step < -1 else 1)
+
+
 def test_toxic_texts_are_told_apart(spark):
     rng = random.Random(2)
     rude = ["grumblefoo", "snarkbaz"]  # invented words that only the documents labelled toxic use
@@ -73,6 +84,60 @@ def test_likelihood_counts_and_held_out_gain(spark, mid_dir, monkeypatch):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
+def test_likelihood_equals_a_plain_version_of_the_model(spark, monkeypatch):
+    """Word by word and step by step; probabilities of all words sum to one; equal texts score alike among any neighbours."""
+    monkeypatch.setattr(maxent, "SENT", 30)
+    monkeypatch.setattr(maxent, "PER_PLACE", 2)
+    monkeypatch.setattr(maxent, "BATCH", 7)  # cuts texts in the middle
+    rng = random.Random(6)
+    same = "w1 w2 W3 w250 unseen w2 w1"
+    texts = [" ".join(f"w{int(rng.paretovariate(0.6)) % 300}" for _ in range(rng.randrange(40))) for _ in range(300)]
+    docs = spark.createDataFrame([(i, same if i % 20 == 0 else t) for i, t in enumerate(texts)] + [(300, None), (301, "")], "doc_id long, text string")
+    training = docs.where("doc_id % 20 <> 0")
+    counts = maxent.word_counts(training)
+    model = maxent.learn(training, counts)
+    assert np.abs(model.weights).max() > 0.01
+    numbers, known = maxent.WordNumbers(model.hashes), {r["word"]: r["n"] for r in counts.collect()}
+    end, tree, whole = numbers[maxent.END], model.tree, (1 << 64) - 1
+
+    def log10_of(word: int, one: int, two: int) -> float:
+        """`word` is the number of a word, or the place shared by rare words."""
+        a, b = one * 0x9E3779B97F4A7C15 & whole, two * 0xC2B2AE3D27D4EB4F & whole
+        near, found = (a, b, (a ^ b >> 7) * 0x165667B19E3779F9 & whole), 0.0
+        for step in tree.steps[tree.first[word] : tree.first[word] + tree.depth[word]].tolist():
+            group, member = divmod(step, maxent.BRANCHES)
+            scores = tree.bias[:, group].astype(float)
+            for table, h in zip(model.weights, near):
+                scores += table[:, ((h ^ group * 0x9FB21C651E98DF25 & whole) * 0xD6E8FEB86659FD93 & whole) * table.shape[1] >> 64]
+            found += scores[member] - np.log(np.exp(scores).sum())
+        return found / math.log(10)
+
+    def plain(text: str | None) -> float:
+        v = [numbers[w] for w in maxent.tokens_of(text)]
+        found, one, two = 0.0, end, end
+        for word, written in zip(v, maxent.tokens_of(text)):
+            place = word if word < maxent.RARE else len(model.hashes) + word % len(model.shared)
+            found += log10_of(place, one, two)
+            if word >= maxent.RARE:
+                found += math.log10((known.get(maxent.word_hash(written), 0) + 1) / model.shared[place - len(model.hashes)])
+            one, two = word, one
+        return found
+
+    places = len(model.hashes) + len(model.shared)
+    assert len(model.shared) > 10 and sum(10 ** log10_of(p, numbers[b"w1"], end) for p in range(places)) == pytest.approx(1, abs=1e-5)
+    words = {numbers[w]: w for w in (f"w{i}".encode() for i in range(300)) if numbers[w] >= maxent.RARE}
+    mass = Counter()
+    for number, word in words.items():
+        mass[number % len(model.shared)] += known[maxent.word_hash(word)] + 1 if maxent.word_hash(word) in known else 0
+    assert [mass[i] + 1 for i in range(len(model.shared))] == model.shared.tolist()
+
+    monkeypatch.setattr(maxent, "learn", lambda *_: model)
+    scored = {r["doc_id"]: r["score"] for r in maxent.score_texts(docs, training).collect()}
+    for row in docs.where("doc_id < 60 or doc_id >= 300").collect():
+        assert scored[row["doc_id"]] == pytest.approx(plain(row["text"]), abs=1e-4)
+    assert len({scored[i] for i in range(0, 300, 20)}) == 1
+
+
 def test_likelihood_without_training(spark):
     docs = spark.createDataFrame([(1, "a b", "en"), (None, None, None)], DOCS)
     rows = maxent.score_texts(docs, docs.limit(0)).collect()
@@ -94,6 +159,16 @@ def test_quality_counts(spark):
         assert not (found[i]["kept"] and found[i]["base_failed"])
 
 
+def test_languages_without_short_common_words_are_judged_by_characters(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randrange(6, 12))) for _ in range(400)]
+    texts = [" ".join(rng.choices(words, k=150)) for _ in range(30)]
+    rows = [(i, text + (" of" if i == 0 else ""), "long") for i, text in enumerate(texts)]  # one short word in the whole language
+    rows.append((30, " ".join("#" * 9 for _ in range(20)) + " " + " ".join(f"{i:09}" for i in range(100)), "long"))
+    kept = {r["doc_id"]: r["kept"] for r in divergence.judge_quality(spark.createDataFrame(rows, DOCS)).collect()}
+    assert [i for i in range(31) if not kept[i]] == [30]
+
+
 def test_distance_of_histograms(spark):
     from pyspark.sql import functions as F
 

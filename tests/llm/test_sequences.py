@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -32,9 +33,21 @@ def test_every_source_stays_within_one_block_of_its_target(shares, blocks):
         assert (np.abs(placed - earned[:, min(at, 20_000)]) < 1 + 1e-2).all()
 
 
+def test_one_large_source_among_many_small_ones_gets_its_weight(spark):
+    sources = [(str(i), "x" * 20) for i in range(20_000)] + [("large", "x" * 5_000_000)]
+    shares = {r["source"]: r["share"] for r in mixing.tempered_shares(spark.createDataFrame(sources, "source string, text string")).collect()}
+    sizes = {name: (len(text) + 1) ** mixing.TEMPER for name, text in sources}
+    assert shares["large"] / sum(shares.values()) == pytest.approx(sizes["large"] / sum(sizes.values()), rel=0.03)
+    k = np.array(list(shares.values()))
+    plan = mixing.frame_slots(k, k)
+    large = list(shares).index("large")
+    placed = np.cumsum([source == large for _, source, _ in plan])
+    assert np.abs(placed - (np.arange(len(plan)) + 1) * k[large] / k.sum()).max() < 1
+
+
 def test_mix_places_every_row_and_keeps_columns(spark):
     rows = [(i, "x" * (i % 90), "abc"[i % 3] if i % 10 else None, i) for i in range(400)] + [(1, "x", "b", 1), (None, None, "a", 2)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, slot long")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, slot long").withColumn("place", F.col("slot")).withColumn("_place", F.col("slot"))
     placed = mixing.mix(docs, block_chars=200).collect()
     assert len(placed) == len(rows)
     blocks = defaultdict(set)
@@ -111,7 +124,7 @@ def test_token_counts_of_many_small_files(spark):
 def test_sequences_follow_the_order_of_the_written_mix(spark):
     """Later files are larger, and Spark reads large files first."""
     path = scratch_path(spark, "ordered-documents")
-    rows = [(i, " ".join(str(j * j) for j in range(2_000 + 100 * i))) for i in range(40)]
-    spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(20, "doc_id").sortWithinPartitions("doc_id").write.parquet(path)
+    rows = [(i, " ".join(str(j * j) for j in range(2_000 + 100 * i)), -i) for i in range(40)]
+    spark.createDataFrame(rows, "doc_id long, text string, place long").repartitionByRange(20, "doc_id").sortWithinPartitions("doc_id").write.parquet(path)
     pieces = corpus_pipeline.packed(spark, spark.read.parquet(path), path).where("start = 0").orderBy("sequence_id", "offset").collect()
     assert [p["doc_id"] for p in pieces] == list(range(40))
