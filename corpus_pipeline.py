@@ -17,8 +17,7 @@ from mixspark.llm.jobs import toxicity_model
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose probability of toxicity is under one half."""
-    scored = toxicity.score_toxicity(docs, toxicity_model(spark, tables_dir))
-    return scored.where("toxicity.score < 0.5").select(*docs.columns)
+    return docs.where(toxicity.score_column(toxicity_model(spark, tables_dir), docs)["score"] < 0.5)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
