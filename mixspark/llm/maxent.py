@@ -139,13 +139,12 @@ def steps_of(model: LanguageModel, v: np.ndarray, near: np.ndarray) -> tuple[np.
     return group, step % BRANCHES, (mixed >> shift).astype(np.int64), depth
 
 
-def member_shares(model: LanguageModel, group: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Probability of each member (first axis) of the class, for each step."""
+def member_scores(model: LanguageModel, group: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each step, the weight of each member (first axis) of the class, in proportion to its probability."""
     scores = model.tree.bias.take(group, 1)
     for table, row in zip(model.weights, rows):
         scores += table.take(row, 1)
     np.exp(np.minimum(scores, 60, out=scores), out=scores)  # scores are logarithms of shares, moved by small weights
-    scores /= scores.sum(0)
     return scores
 
 
@@ -163,8 +162,10 @@ def _train(shared, end: int):
         numbers, seen, squares = WordNumbers(model.hashes), 0, np.zeros_like(model.weights)
         for v, near in _pieces(batches, numbers, end, model.weights.shape[2]):
             group, member, rows, _ = steps_of(model, v, near)
-            pull = member_shares(model, group, rows)
+            pull = member_scores(model, group, rows)
+            pull /= pull.sum(0)
             pull[member, np.arange(len(member))] -= 1
+            pull = pull.astype(np.float64)  # as sums need it
             for x, s, r in zip(model.weights, squares, rows):
                 _step(x, s, r, pull)
             seen += len(v)
@@ -177,18 +178,20 @@ def _train(shared, end: int):
 def _pieces(batches: Iterator[pa.RecordBatch], numbers: WordNumbers, end: int, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Numbers and contexts of consecutive tokens, about `size` at a time; long texts are cut after their contexts are known."""
 
-    def cut(held: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        v = np.array(held, np.int64)
+    def cut(held: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        v = np.concatenate(held)
         n = max(1, len(v) // size)
         yield from zip(np.array_split(v, n), np.array_split(contexts(v, end), n, axis=1))
 
-    held: list[int] = []
+    held, n = [], 0
     for batch in batches:
         for text in batch.column("text"):
-            held.extend(map(numbers.__getitem__, tokens_of(text.as_py())))
-            if len(held) >= size:
+            tokens = tokens_of(text.as_py())
+            held.append(np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens)))
+            n += len(tokens)
+            if n >= size:
                 yield from cut(held)
-                held = []
+                held, n = [], 0
     if held:
         yield from cut(held)
 
@@ -253,7 +256,8 @@ def log10_of_texts(model: LanguageModel, texts: list[np.ndarray], end: int) -> n
     for at in range(0, len(v), BATCH):
         part = slice(at, at + BATCH)
         group, member, rows, depth = steps_of(model, v[part], near[:, part])
-        p = member_shares(model, group, rows)[member, np.arange(len(group))]
+        scores = member_scores(model, group, rows)
+        p = scores[member, np.arange(len(group))] / scores.sum(0)
         found[part] = np.add.reduceat(np.log10(np.maximum(p, 1e-30), dtype=np.float64), np.cumsum(depth) - depth)
     found -= np.where(v < RARE, 0.0, np.log10(model.shared)[v % len(model.shared)])
     return np.add.reduceat(found, np.cumsum(size) - size)
