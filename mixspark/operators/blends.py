@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixspark import spec
-from mixspark.operators.design import flatten_descriptors, lattice_points
+from mixspark.operators.design import fan_out_partitions, flatten_descriptors, lattice_points
 from mixspark.operators.scorers import Scorer, with_score
 
 COARSE_DEGREE = 24  # 325 blends over the whole simplex
@@ -33,7 +33,10 @@ def best_blends(requests: DataFrame, scorer: Scorer, key: str = "request_id") ->
     step. A request's blends stay in its partition from the first lattice to the last grid.
     """
     flat = requests.select(key, "objective", *flatten_descriptors(F.col("descriptors")))
-    points = lattice_points(flat.repartition(key), COARSE_DEGREE, spread=False).drop("point_id")
+    # Few requests make very many blends: without a number of partitions, Spark would merge them into one task.
+    n_points = (COARSE_DEGREE + 1) * (COARSE_DEGREE + 2) // 2
+    tasks = fan_out_partitions(flat.select(F.lit(n_points).alias("n")), "n")
+    points = lattice_points(flat.repartition(tasks, key), COARSE_DEGREE, spread=False).drop("point_id")
     quarter = F.when(F.col("x1") > 0.5, 1).when(F.col("x2") > 0.5, 2).when(F.col("x3") > 0.5, 3).otherwise(0)
     points, step = points.withColumn("_start", quarter), 1.0 / COARSE_DEGREE
     same = [key, "objective", *spec.DESCRIPTORS]
