@@ -8,7 +8,9 @@ import os
 import numpy as np
 import pytest
 
-from mixspark.operators.network import forward_symmetric
+from mixspark import spec
+from mixspark.operators import network
+from mixspark.operators.network import Network, forward_symmetric
 from mixspark.plans import model_jobs
 from mixspark.plans.common import table
 from tests.conftest import data_root
@@ -48,3 +50,13 @@ def test_score_formulations_matches_driver_scoring(spark, folder):
         x = np.asarray([[*r["composition"], *[v for pair in r["descriptors"] for v in pair]]], dtype=np.float64)
         assert row["status"] == "ok" and row["model_version"] == version
         assert row["prediction"] == pytest.approx(float(forward_symmetric(nets[version], x)[0]), rel=1e-12, abs=1e-12)
+
+
+def test_long_batches_are_scored_like_single_rows():
+    rng = np.random.default_rng(3)
+    layers = tuple((rng.standard_normal((out, inp)) / 8, rng.standard_normal(out)) for out, inp in ((16, 9), (8, 16), (1, 8)))
+    net = Network("made-up", tuple(spec.FEATURES), np.zeros(9), np.ones(9), layers)
+    rows = rng.random((2 * network.ROWS_AT_A_TIME + 3, 9))
+    alone = np.concatenate([network.forward(net, row[None]) for row in rows])
+    assert np.allclose(network.forward(net, rows), alone, rtol=1e-12, atol=1e-12)
+    assert network.forward(net, rows[:0]).shape == (0,)
