@@ -212,6 +212,26 @@ def test_url_templates_are_judged_by_their_own_labels(spark):
     assert {r["template"]: r["blocked_share"] >= url_templates.BLOCK_FROM for r in shares} == {"/a/": True, "/a/*/": True, "/b/*/": False}
 
 
+def test_similar_url_branches_merge(spark):
+    # host, template, blocked and allowed URLs, those without a label
+    templates = {"/a/*/": (30, 10, 0), "/b/*/": (3, 2, 0), "/c/*/": (0, 40, 0), "/d/*/": (0, 0, 9), "/b/x/": (0, 9, 0), "/e/*/": (1, 0, 20)}
+    urls = [("g.org", t, label) for t, counts in templates.items() for label, n in zip((1, 0, None), counts) for _ in range(n)]
+    found = url_templates.template_purity(spark.createDataFrame(urls, "host string, template string, label int")).collect()
+    assert len(found) == len(templates)
+    # /b/ as a whole has 3 of 14 blocked: unlike /a/ and, by two standard errors, unlike /c/.
+    assert {r["template"]: r["branch"] for r in found} == {
+        "/a/*/": "/a#e/*/", "/e/*/": "/a#e/*/", "/b/*/": "/b/*/", "/b/x/": "/b/x/", "/c/*/": "/c/*/", "/d/*/": "/d/*/",
+    }
+    share = {r["template"]: r["blocked_share"] for r in found}
+    assert share["/a/*/"] == pytest.approx((31 + 0.3 * 4) / (41 + 4))
+    assert share["/e/*/"] == pytest.approx((31 + 0.3 * (20 * 41 + 4)) / (41 + 20 * 41 + 4))  # a blocked sibling does not block URLs without a label
+    assert share["/d/*/"] == url_templates.NEUTRAL
+
+    few = [("h.org", "/a/", 1)] * 30 + [("h.org", "/a/", 0)] * 10 + [("h.org", "/b/", 1)] * 3 + [("h.org", "/b/", 0)] * 2
+    shares = url_templates.template_purity(spark.createDataFrame(few, "host string, template string, label int")).collect()
+    assert {(r["template"], r["branch"], r["blocked_share"] >= url_templates.BLOCK_FROM) for r in shares} == {("/a/", "/a#b/", True), ("/b/", "/a#b/", True)}
+
+
 def test_licences_by_wording(spark):
     mit = re.sub(r"\s+", " ", licences.KNOWN["MIT"])
     texts = [
