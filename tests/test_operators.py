@@ -430,3 +430,11 @@ def test_gradient_matches_finite_differences():
         e = np.zeros_like(p)
         e[i] = 1e-6
         assert g[i] == pytest.approx((loss(p + e) - loss(p - e)) / 2e-6, rel=1e-4, abs=1e-7)
+
+
+def test_rows_are_spread_by_what_they_grow_to(spark):
+    rows = spark.range(40).select((F.col("id") % 20).alias("key"), "id")
+    spread = design.spread_by_key(rows, ["key"], rows_each=100, rows_per_partition=50)
+    assert spread.rdd.getNumPartitions() == 80  # 4,000 generated rows
+    assert spread.select("key", F.spark_partition_id()).distinct().count() == 20
+    assert sorted(r["id"] for r in spread.collect()) == list(range(40))
