@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from mixspark import spec
 from mixspark.functions.joins import small_side
 from mixspark.operators.drift import compare_batch
+from mixspark.operators.splits import newest_batch
 
 UNIT = ["study_id", "batch_id"]
 UNITS_PER_PART = 5_000
@@ -64,12 +65,12 @@ def _draws(cells: list[tuple[str, int]], sizes: np.ndarray, seed: int):
 
 
 def drift_significance(
-    trials: DataFrame, batch: int, draws: int = 1000, seed: int = 0, threshold: float = spec.PSI_THRESHOLD,
+    trials: DataFrame, batch: int | None = None, draws: int = 1000, seed: int = 0, threshold: float = spec.PSI_THRESHOLD,
     columns: list[str] | None = None, units_per_part: int = UNITS_PER_PART,
 ) -> DataFrame:
     """column_name, n_studies, psi, false_alarm_share, p_value: chance of the alarm, and of so high a PSI, in a random batch.
 
-    Each draw takes as many units (the trials of a study in a batch) as `batch` has,
+    Each draw takes as many units (the trials of a study in a batch) as `batch` (default: the newest) has,
     at random from all up to that batch; the others are its reference. Bins are those of
     the real comparison. Units lie in parts of about `units_per_part`; how many a draw
     takes from each part is drawn first, so the parts are sampled on their own and every
@@ -77,6 +78,9 @@ def drift_significance(
     """
     columns = columns or spec.DESCRIPTORS
     spark = trials.sparkSession
+    # Several steps read the trials: they are computed once.
+    trials = trials.select(*UNIT, *columns).checkpoint(eager=True)
+    batch = newest_batch(trials) if batch is None else batch
     known = trials.where(F.col("batch_id") <= F.lit(batch))
     stats = compare_batch(known, batch, columns)
     real = stats["psi"].join(stats["edges"].select("column_name", "edges", "n_edges"), "column_name").checkpoint(eager=True)

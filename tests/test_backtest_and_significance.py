@@ -109,3 +109,17 @@ def test_draws_take_all_units_evenly():
     sizes = resampling.draw_sizes([3, 0, 7], 4, 20_000, 1)
     assert (sizes.sum(axis=1) == 4).all() and (sizes <= [3, 0, 7]).all()
     assert sizes.mean(axis=0) == pytest.approx([1.2, 0, 2.8], abs=0.03)
+
+
+def test_significance_computes_the_trials_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def value(i):
+        computed.add(1)
+        return float(i % 7)
+
+    rows = spark.range(60).select(F.concat(F.lit("S"), F.col("id") % 12).alias("study_id"), (F.col("id") % 12 % 3).alias("batch_id"), value("id").alias("c1_d1"))
+    found = resampling.drift_significance(rows, draws=20, columns=["c1_d1"]).collect()  # the newest batch: 2
+    assert [(r["column_name"], r["n_studies"]) for r in found] == [("c1_d1", 4)]
+    assert computed.value <= 2 * 60  # a checkpoint computes its rows to count them, then to write them
