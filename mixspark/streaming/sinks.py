@@ -28,25 +28,22 @@ def append_new(rows: DataFrame, target: str, key: str, partition_col: str) -> in
     """Append rows whose `key` is not yet in `target` (partitioned by `partition_col`).
 
     Rows are deduplicated on the key within the micro-batch, anti-joined
-    with the target's touched partitions, and appended. Returns the number
-    of rows appended.
+    with the target's touched partitions, and appended, all in one pass: the
+    files that the join reads are listed before any is added. Returns the
+    number of rows appended, counted in the target.
     """
     spark = rows.sparkSession
     fresh = rows.dropDuplicates([key])
+    touched, before = F.lit(True), 0
     if _exists(spark, target):
-        parts = [r[0] for r in fresh.select(partition_col).distinct().limit(MAX_PARTITIONS_PER_BATCH + 1).collect()]
-        non_null = [p for p in parts if p is not None]
-        touched = F.col(partition_col).isin(non_null) if non_null else F.lit(False)
-        if len(non_null) < len(parts):
-            touched = touched | F.col(partition_col).isNull()
-        if len(parts) > MAX_PARTITIONS_PER_BATCH:
-            touched = F.lit(True)  # so many that naming them saves nothing: read them all
-        existing = spark.read.schema(fresh.schema).parquet(target).where(touched).select(key)
-        fresh = fresh.join(existing, on=key, how="left_anti")
-    fresh = fresh.checkpoint(eager=True)
-    n = fresh.count()
-    if n:
-        fresh.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(target)
-    elif not _exists(spark, target):
-        fresh.limit(0).write.mode("append").partitionBy(partition_col).parquet(target)
-    return n
+        parts = [r[0] for r in rows.select(partition_col).distinct().limit(MAX_PARTITIONS_PER_BATCH + 1).collect()]
+        if len(parts) <= MAX_PARTITIONS_PER_BATCH:  # with more, naming them saves nothing: read them all
+            non_null = [p for p in parts if p is not None]
+            touched = F.col(partition_col).isin(non_null) if non_null else F.lit(False)
+            if len(non_null) < len(parts):
+                touched = touched | F.col(partition_col).isNull()
+        existing = spark.read.schema(rows.schema).parquet(target).where(touched)
+        before = existing.count()
+        fresh = fresh.join(existing.select(key), on=key, how="left_anti")
+    fresh.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(target)
+    return spark.read.schema(rows.schema).parquet(target).where(touched).count() - before

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mixspark.operators.training import TrainConfig
 from mixspark.plans import drift_jobs, model_jobs, surface_jobs, training_jobs, trial_jobs
 from mixspark.plans.common import clean, table
-from mixspark.session import scratch_path
+from mixspark.session import checkpoint_root, scratch_path
 from mixspark.streaming.sinks import append_new
 
 
@@ -77,3 +77,16 @@ def test_lone_shard_trains_alike_in_one_task_and_by_rounds(spark, small_dir):
     )
     for c in ("train_rmse", "val_rmse"):
         assert np.allclose(a[c], b[c], rtol=1e-4)
+
+
+def test_an_append_keeps_no_second_copy_of_its_rows(spark):
+    target, kept = scratch_path(spark, "once"), lambda: set(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/rdd-*"))
+    before = kept()
+    rows = spark.range(20).selectExpr("id", "id % 3 part")
+    assert append_new(rows.where("id < 12"), target, "id", "part") == 12
+    # Rows of a new partition, of known ones, and repeated ones.
+    more = rows.unionByName(rows).unionByName(spark.createDataFrame([(50, 9), (51, None)], "id long, part long"))
+    assert append_new(more, target, "id", "part") == 10
+    assert append_new(more, target, "id", "part") == 0
+    assert sorted(r["id"] for r in spark.read.parquet(target).collect()) == [*range(20), 50, 51]
+    assert kept() == before
